@@ -40,18 +40,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotwise.config import CANDIDATE_COLUMNS
-from lotwise.operators.joins import join_dimension
+from lotwise.operators import sequential
 from lotwise.operators.running import running_aggregate
-from lotwise.session import materialize
+from lotwise.session import materialize, pin
 
 POOL = ("region", "stock_sku")
 
+# The per-component rule travels to executors by value, so they need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sequential)
+
 
 def lots_of(stock: DataFrame) -> DataFrame:
     """Stock rows as lots of a pool; NULL stock SKUs form no pool."""
@@ -90,9 +94,10 @@ def linked_pool_components(stock: DataFrame, max_rounds: int = 64) -> DataFrame:
         .where(F.col("_n") > 1)
         .select("region", "scancode")
     )
-    links = materialize(codes.join(shared, ["region", "scancode"], "left_semi"))
-    labels = materialize(links.select(*POOL).distinct().withColumn("component", F.col("stock_sku")))
-    for _ in range(max_rounds):
+    links = pin(codes.join(shared, ["region", "scancode"], "left_semi"))
+    labels = links.select(*POOL).distinct().withColumn("component", F.col("stock_sku"))
+    rounds = max_rounds if links.limit(1).count() else 0
+    for _ in range(rounds):
         per_code = (
             links.join(labels, list(POOL))
             .groupBy("region", "scancode")
@@ -114,7 +119,8 @@ def linked_pool_components(stock: DataFrame, max_rounds: int = 64) -> DataFrame:
         if changed == 0:
             break
     else:
-        raise RuntimeError("linked pool labels did not settle")
+        if rounds:
+            raise RuntimeError("linked pool labels did not settle")
     with_label = pools.join(labels, list(POOL), "left").withColumn(
         "component", F.coalesce("component", "stock_sku")
     )
@@ -242,64 +248,6 @@ _SIM_SCHEMA = T.StructType(
 )
 
 
-def _bytes_key(s: str) -> bytes:
-    return s.encode("utf-8")
-
-
-def allocate_in_order(demands: pd.DataFrame, lots: pd.DataFrame) -> pd.DataFrame:
-    """Apply the allocation rule to one linked component, row by row.
-
-    ``demands``: region, stock_sku, order_id, sku, qty.  ``lots``: region,
-    stock_sku, lot_seq, scancode, stock.  Returns positive allocations
-    (``short_qty`` 0) and one row per demand left short (``alloc_qty`` 0,
-    ``lot_seq`` NULL).
-    """
-    out: list[tuple] = []
-    if demands.empty:
-        return pd.DataFrame(out, columns=[f.name for f in _SIM_SCHEMA.fields])
-    lots = lots.sort_values("lot_seq", kind="stable")
-    pool_lots: dict[str, list[tuple]] = {}
-    for rec in lots.itertuples(index=False):
-        stock = None if pd.isna(rec.stock) else int(rec.stock)
-        code = None if rec.scancode is None or (isinstance(rec.scancode, float) and pd.isna(rec.scancode)) else rec.scancode
-        key = ("code", code) if code is not None else ("lot", int(rec.lot_seq))
-        pool_lots.setdefault(rec.stock_sku, []).append((int(rec.lot_seq), key, stock))
-    order = sorted(
-        range(len(demands)),
-        key=lambda i: (_bytes_key(demands["order_id"].iat[i]), _bytes_key(demands["sku"].iat[i])),
-    )
-    counters: dict[tuple, int | None] = {}
-    for i in order:
-        region = demands["region"].iat[i]
-        pool = demands["stock_sku"].iat[i]
-        order_id, sku = demands["order_id"].iat[i], demands["sku"].iat[i]
-        outstanding = int(demands["qty"].iat[i])
-        for lot_seq, key, stock in pool_lots.get(pool, ()):
-            if outstanding <= 0:
-                break
-            if key not in counters:
-                counters[key] = stock
-            counter = counters[key]
-            if counter is None:
-                out.append((region, pool, order_id, sku, lot_seq, outstanding, 0))
-                outstanding = 0
-                break
-            if counter <= 0:
-                continue
-            take = min(outstanding, counter)
-            counters[key] = counter - take
-            outstanding -= take
-            out.append((region, pool, order_id, sku, lot_seq, take, 0))
-        if outstanding > 0:
-            out.append((region, pool, order_id, sku, None, 0, outstanding))
-    return pd.DataFrame(out, columns=[f.name for f in _SIM_SCHEMA.fields])
-
-
-def _run_component(demands: pd.DataFrame, lots: pd.DataFrame) -> pd.DataFrame:
-    lots = lots.rename(columns={"_region": "region"}).drop(columns=["_component"])
-    return allocate_in_order(demands.drop(columns=["component"]), lots)
-
-
 def _component_capacity(lots: DataFrame) -> DataFrame:
     """Most stock units a component could ever hand out: each counter at the
     largest stock any of its rows holds (NULL stock makes it unbounded)."""
@@ -332,9 +280,9 @@ def _allocate_linked(dem: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFr
     ran = (
         to_run.groupBy("region", "component")
         .cogroup(lot_side.groupBy("_region", "_component"))
-        .applyInPandas(_run_component, _SIM_SCHEMA)
+        .applyInPandas(sequential.run_component, _SIM_SCHEMA)
     )
-    ran = materialize(ran)
+    ran = pin(ran)
     allocs = ran.where(F.col("alloc_qty") > 0).select(*POOL, "order_id", "sku", "lot_seq", "alloc_qty")
     shorts = ran.where(F.col("short_qty") > 0).select(*POOL, "order_id", "sku", "short_qty")
     return allocs, shorts.unionByName(short_outright)
@@ -369,8 +317,7 @@ class Allocation:
             *POOL, "order_id", "sku", F.lit(None).cast("bigint").alias("lot_seq"), F.col("qty").alias("alloc_qty")
         )
 
-        dem = materialize(_demand_intervals(with_lots))
-        dem = join_dimension(dem, comp, list(POOL), "left", salt_by=["order_id", "sku"])
+        dem = pin(_demand_intervals(with_lots).join(comp, list(POOL), "left"))
         linked = F.coalesce(F.col("pools"), F.lit(1)) > 1
 
         solo_lots = lots.where(~F.coalesce(F.col("pools") > 1, F.lit(False))).drop("component", "pools")
@@ -379,7 +326,7 @@ class Allocation:
         event_lots = intervals.where(~F.col("blocked") & ((F.col("len") > 0) | (F.col("unl") == 1)))
         solo_dem = dem.where(~linked).drop("component", "pools")
         solo_alloc = _overlaps(solo_dem, event_lots)
-        with_summary = join_dimension(solo_dem, summary.drop("last_lot"), list(POOL), "left", salt_by=["order_id", "sku"])
+        with_summary = solo_dem.join(summary.drop("last_lot"), list(POOL), "left")
         solo_short = with_summary.where(~F.col("unbounded")).select(
             *POOL,
             "order_id",
@@ -393,7 +340,7 @@ class Allocation:
         self.allocations = solo_alloc.unionByName(linked_alloc)
         last_lots = self.lots.groupBy(*POOL).agg(F.max(F.struct("lot_seq", "scancode", "mrp")).alias("last_lot"))
         shorts = solo_short.unionByName(linked_short)
-        shorts = join_dimension(shorts, last_lots, list(POOL), "left", salt_by=["order_id", "sku"])
+        shorts = shorts.join(last_lots, list(POOL), "left")
         self.shortages = shorts.select(
             *POOL,
             "order_id",
@@ -410,7 +357,7 @@ def join_candidate_lots(demand: DataFrame, stock: DataFrame) -> DataFrame:
     stock_sku never matches).  A best-selling pool is salted across tasks."""
     dem = routed_demand(demand).select("region", "order_id", "sku", "qty", "stock_sku")
     lots = lots_of(stock)
-    joined = join_dimension(dem, lots, list(POOL), "left", salt_by=["order_id", "sku"])
+    joined = dem.join(lots, list(POOL), "left")
     return joined.select("region", "order_id", "sku", "qty", "stock_sku", "lot_seq", "scancode", "mrp", "stock")
 
 
@@ -466,12 +413,10 @@ def union_lines(frames: Sequence[DataFrame]) -> DataFrame:
 __all__ = [
     "Allocation",
     "allocate_fifo",
-    "allocate_in_order",
     "allocation_lines",
     "join_candidate_lots",
     "linked_pool_components",
     "lots_of",
     "shortage_rows",
     "union_lines",
-    "Window",
 ]

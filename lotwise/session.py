@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -40,7 +41,23 @@ def materialize(df: DataFrame) -> DataFrame:
     partitioning.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: otherwise the checkpoint write computes the plan again.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Keep ``df`` (memory, spilling to disk) so later reads see the same rows.
+
+    Cheaper than a checkpoint where the lineage is short.  A lost block is
+    rebuilt from the same physical plan, so values derived from a range
+    partitioning, such as ``spark_partition_id()``, come out unchanged.
+    """
+    pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned.count()
+    return pinned
 
 
 def local_session(cores: int = 8, app: str = "lotwise") -> SparkSession:
