@@ -52,6 +52,10 @@ from lotwise.session import materialize, pin
 
 POOL = ("region", "stock_sku")
 
+# A pool with more demand or lot rows than this is split into range chunks
+# for its running sums instead of being handled by one task.
+MAX_TASK_ROWS = 2_000_000
+
 # The per-component rule travels to executors by value, so they need no
 # installed copy of this package.
 cloudpickle.register_pickle_by_value(sequential)
@@ -97,17 +101,17 @@ def linked_pool_components(stock: DataFrame, max_rounds: int = 64) -> DataFrame:
     links = pin(codes.join(shared, ["region", "scancode"], "left_semi"))
     labels = links.select(*POOL).distinct().withColumn("component", F.col("stock_sku"))
     rounds = max_rounds if links.limit(1).count() else 0
-    for _ in range(rounds):
+    for round_no in range(rounds):
         per_code = (
             links.join(labels, list(POOL))
             .groupBy("region", "scancode")
             .agg(F.min("component").alias("component"))
         )
-        relabelled = materialize(
-            links.join(per_code, ["region", "scancode"])
-            .groupBy(*POOL)
-            .agg(F.min("component").alias("component"))
+        relabelled = links.join(per_code, ["region", "scancode"]).groupBy(*POOL).agg(
+            F.min("component").alias("component")
         )
+        # Pin each round; every fourth round also cuts the growing lineage.
+        relabelled = materialize(relabelled) if round_no % 4 == 3 else pin(relabelled)
         changed = (
             relabelled.alias("n")
             .join(labels.alias("o"), list(POOL))
@@ -125,8 +129,10 @@ def linked_pool_components(stock: DataFrame, max_rounds: int = 64) -> DataFrame:
         "component", F.coalesce("component", "stock_sku")
     )
     sizes = with_label.groupBy("region", "component").agg(F.count(F.lit(1)).alias("pools"))
-    return with_label.join(sizes, ["region", "component"]).select(
-        "region", "stock_sku", "component", F.col("pools").cast("bigint")
+    return pin(
+        with_label.join(sizes, ["region", "component"]).select(
+            "region", "stock_sku", "component", F.col("pools").cast("bigint")
+        )
     )
 
 
@@ -134,7 +140,7 @@ def linked_pool_components(stock: DataFrame, max_rounds: int = 64) -> DataFrame:
 # Set-wise allocation of independent pools
 
 
-def _lot_intervals(lots: DataFrame) -> DataFrame:
+def _lot_intervals(lots: DataFrame, chunked: bool) -> DataFrame:
     """Each lot's stretch ``[s_lo, s_hi)`` of its pool's supply.
 
     ``unl`` marks a NULL-stock lot (unbounded); ``blocked`` marks lots after
@@ -156,7 +162,7 @@ def _lot_intervals(lots: DataFrame) -> DataFrame:
         }
     ).drop("_first_seq")
     ran = running_aggregate(
-        lots, POOL, ["lot_seq"], {"_cum_len": ("sum", "len"), "_cum_unl": ("sum", "unl")}
+        lots, POOL, ["lot_seq"], {"_cum_len": ("sum", "len"), "_cum_unl": ("sum", "unl")}, chunked=chunked
     )
     return ran.withColumns(
         {
@@ -178,13 +184,13 @@ def _pool_summary(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _demand_intervals(demands: DataFrame) -> DataFrame:
+def _demand_intervals(demands: DataFrame, chunked: bool) -> DataFrame:
     """Each positive demand's stretch ``[d_lo, d_hi)`` of its pool's demand."""
-    ran = running_aggregate(demands, POOL, ["order_id", "sku"], {"d_hi": ("sum", "qty")})
+    ran = running_aggregate(demands, POOL, ["order_id", "sku"], {"d_hi": ("sum", "qty")}, chunked=chunked)
     return ran.withColumn("d_lo", F.col("d_hi") - F.col("qty"))
 
 
-def _overlaps(dem: DataFrame, lots: DataFrame) -> DataFrame:
+def _overlaps(dem: DataFrame, lots: DataFrame, chunked: bool) -> DataFrame:
     """Nonzero (demand, lot) allocations of independent pools, found by two
     as-of lookups: the lot holding each demand's start, and the demand
     holding each lot's start."""
@@ -196,17 +202,22 @@ def _overlaps(dem: DataFrame, lots: DataFrame) -> DataFrame:
         lots.select(*POOL, F.col("s_lo").alias("pos"), lot_struct.alias("lot"), F.lit(None).cast(dem_struct_type()).alias("dem"))
     )
     looked = running_aggregate(
-        events, POOL, ["pos"], {"lot_at": ("max", "lot"), "dem_at": ("max", "dem")}, peers=True
+        events, POOL, ["pos"], {"lot_at": ("max", "lot"), "dem_at": ("max", "dem")}, peers=True, chunked=chunked
     )
-    from_demands = looked.where(F.col("dem").isNotNull() & F.col("lot_at").isNotNull()).select(
-        *POOL, F.col("dem").alias("d"), F.col("lot_at").alias("l")
-    )
-    from_lots = looked.where(
+    # Each event yields at most one pair: a demand start with the lot holding
+    # it, or a lot start with the demand holding it (skipped when both start
+    # together, which the demand side already yields).
+    is_dem = F.col("dem").isNotNull()
+    keep = (is_dem & F.col("lot_at").isNotNull()) | (
         F.col("lot").isNotNull()
         & F.col("dem_at").isNotNull()
         & (F.col("dem_at.d_lo") != F.col("lot.s_lo"))
-    ).select(*POOL, F.col("dem_at").alias("d"), F.col("lot").alias("l"))
-    pairs = from_demands.unionByName(from_lots)
+    )
+    pairs = looked.where(keep).select(
+        *POOL,
+        F.when(is_dem, F.col("dem")).otherwise(F.col("dem_at")).alias("d"),
+        F.when(is_dem, F.col("lot_at")).otherwise(F.col("lot")).alias("l"),
+    )
     s_hi = F.when(F.col("l.unl") == 1, F.col("d.d_hi")).otherwise(F.col("l.s_hi"))
     amount = F.least(F.col("d.d_hi"), s_hi) - F.greatest(F.col("d.d_lo"), F.col("l.s_lo"))
     return pairs.select(
@@ -301,12 +312,29 @@ class Allocation:
     left short, with the pool's last lot.
     """
 
-    def __init__(self, demand: DataFrame, stock: DataFrame, components: DataFrame | None = None):
+    def __init__(
+        self,
+        demand: DataFrame,
+        stock: DataFrame,
+        components: DataFrame | None = None,
+        *,
+        max_task_rows: int = MAX_TASK_ROWS,
+    ):
         self.demand = routed_demand(demand)
         self.lots = lots_of(stock)
         self.components = components if components is not None else linked_pool_components(stock)
+        self.max_task_rows = max_task_rows
         self._solve()
 
+    def _largest_pool(self, positive: DataFrame) -> int:
+        """Rows of the largest pool, demands or lots (one small aggregate job)."""
+        sizes = (
+            positive.groupBy(*POOL).count().unionByName(self.lots.groupBy(*POOL).count())
+            .agg(F.max("count").alias("m"))
+            .collect()[0]["m"]
+        )
+        return int(sizes or 0)
+
     def _solve(self) -> None:
         comp = self.components.select(*POOL, "component", "pools")
         lots = self.lots.join(comp, list(POOL), "left")
@@ -317,15 +345,20 @@ class Allocation:
             *POOL, "order_id", "sku", F.lit(None).cast("bigint").alias("lot_seq"), F.col("qty").alias("alloc_qty")
         )
 
-        dem = pin(_demand_intervals(with_lots).join(comp, list(POOL), "left"))
+        # Pools that fit one task use plain windows; a larger one (a
+        # best-selling product) switches every running pass to range chunks.
+        chunked = self._largest_pool(positive) > self.max_task_rows
+        self.chunked = chunked
+        dem = _demand_intervals(with_lots, chunked).join(comp, list(POOL), "left")
         linked = F.coalesce(F.col("pools"), F.lit(1)) > 1
+        has_linked = self.components.where(F.col("pools") > 1).limit(1).count() > 0
 
         solo_lots = lots.where(~F.coalesce(F.col("pools") > 1, F.lit(False))).drop("component", "pools")
-        intervals = _lot_intervals(solo_lots)
+        intervals = _lot_intervals(solo_lots, chunked)
         summary = _pool_summary(intervals)
         event_lots = intervals.where(~F.col("blocked") & ((F.col("len") > 0) | (F.col("unl") == 1)))
         solo_dem = dem.where(~linked).drop("component", "pools")
-        solo_alloc = _overlaps(solo_dem, event_lots)
+        solo_alloc = _overlaps(solo_dem, event_lots, chunked)
         with_summary = solo_dem.join(summary.drop("last_lot"), list(POOL), "left")
         solo_short = with_summary.where(~F.col("unbounded")).select(
             *POOL,
@@ -334,12 +367,14 @@ class Allocation:
             (F.col("d_hi") - F.greatest(F.col("d_lo"), F.col("supply"))).alias("short_qty"),
         ).where(F.col("short_qty") > 0)
 
-        linked_alloc, linked_short = _allocate_linked(
-            dem.where(linked), lots.where(F.col("pools") > 1)
-        )
-        self.allocations = solo_alloc.unionByName(linked_alloc)
+        if has_linked:
+            linked_alloc, linked_short = _allocate_linked(dem.where(linked), lots.where(F.col("pools") > 1))
+            self.allocations = solo_alloc.unionByName(linked_alloc)
+        else:
+            linked_short = None
+            self.allocations = solo_alloc
         last_lots = self.lots.groupBy(*POOL).agg(F.max(F.struct("lot_seq", "scancode", "mrp")).alias("last_lot"))
-        shorts = solo_short.unionByName(linked_short)
+        shorts = solo_short if linked_short is None else solo_short.unionByName(linked_short).repartition(*POOL)
         shorts = shorts.join(last_lots, list(POOL), "left")
         self.shortages = shorts.select(
             *POOL,

@@ -48,6 +48,7 @@ def running_aggregate(
     *,
     peers: bool = False,
     chunks: int | None = None,
+    chunked: bool = True,
 ) -> DataFrame:
     """Add one running aggregate column per entry of ``aggregates``.
 
@@ -55,7 +56,20 @@ def running_aggregate(
     ``"sum"`` or ``"max"``.  The frame runs from the group's first row to the
     current row; with ``peers`` it also covers rows equal in ``order_cols``
     (a RANGE frame), which range partitioning keeps in one chunk.
+
+    With ``chunked=False`` -- for callers that know every group fits one
+    task -- it is a plain window, with no extra job.
     """
+    if not chunked:
+        window = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        window = (
+            window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+            if peers
+            else window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return df.select(
+            "*", *[_agg(kind, F.col(src)).over(window).alias(out) for out, (kind, src) in aggregates.items()]
+        )
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols, order_cols = list(group_cols), list(order_cols)
