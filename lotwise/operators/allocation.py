@@ -119,7 +119,8 @@ def linked_pool_components(stock: DataFrame, max_rounds: int = 64) -> DataFrame:
             .limit(1)
             .count()
         )
-        labels = relabelled
+        previous, labels = labels, relabelled
+        previous.unpersist()
         if changed == 0:
             break
     else:

@@ -1,0 +1 @@
+"""Shipment reports arriving as streams of files."""

@@ -12,29 +12,60 @@ from hypothesis import strategies as st
 from lotwise.operators.allocation import Allocation, allocate_fifo, allocation_lines, linked_pool_components
 
 
-def _nonzero(spark, demands, lots):
+# Hand-traced allocator cases: (demands, lots, expected nonzero rows).  Each
+# case runs in a region of its own, so one allocation run checks them all.
+CASES = {
+    "exact_fit": (
+        [("d1", "k", 3, "A")], [(1, "A", "S1", 1.0, 3), (2, "A", "S2", 1.0, 5)], [("d1", "S1", 3)],
+    ),
+    "nothing_on_hand": (
+        [("d1", "k", 2, "A")], [(1, "A", "S1", 1.0, 0), (2, "A", "S2", 1.0, -4)], [("d1", "S2", -2)],
+    ),
+    "non_positive_demand": (
+        [("d1", "k", 0, "A"), ("d2", "k", -1, "A"), ("d3", "k", 1, "A")], [(1, "A", "S1", 1.0, 1)], [("d3", "S1", 1)],
+    ),
+    "repeated_scancode": (
+        [("d1", "k", 5, "A")], [(1, "A", "S1", 1.0, 2), (2, "A", "S1", 7.0, 9)], [("d1", "S1", -3), ("d1", "S1", 2)],
+    ),
+    "shared_scancode": (
+        [("d1", "k", 3, "A"), ("d2", "k", 3, "B")], [(1, "A", "S1", 1.0, 4), (2, "B", "S1", 1.0, 100)],
+        [("d1", "S1", 3), ("d2", "S1", -2), ("d2", "S1", 1)],
+    ),
+    "first_row_reached": (
+        [("d1", "k", 1, "A"), ("d2", "k", 3, "B")],
+        [(1, "A", "S0", 1.0, 5), (2, "A", "S1", 1.0, 1), (3, "B", "S1", 1.0, 9)],
+        [("d1", "S0", 1), ("d2", "S1", 3)],
+    ),
+    "unlimited_and_lotless": (
+        [("d1", "k", 7, "A"), ("d2", "k", 4, "Z"), ("d3", "k", 2, None)],
+        [(1, "A", "S1", 1.0, 2), (2, "A", "S2", 1.0, None), (3, "A", "S3", 1.0, 50)],
+        [("d1", "S1", 2), ("d1", "S2", 5), ("d2", None, 4), ("d3", None, 2)],
+    ),
+}
+
+
+def _run_cases(spark, cases):
+    demands, lots, seq = [], [], 0
+    for name, (dem, lot, _) in cases.items():
+        demands += [(name, *d) for d in dem]
+        for _, *rest in lot:
+            seq += 1
+            lots.append((name, seq, *rest))
     demand, stock = allocation_inputs(spark, demands, lots)
     rows = allocation_lines(demand, stock).collect()
-    return sorted((r.order_id, r.scancode, r.alloc_qty) for r in rows)
+    got = {name: [] for name in cases}
+    for r in rows:
+        got[r.region].append((r.order_id, r.scancode, r.alloc_qty))
+    return {name: sorted(v, key=str) for name, v in got.items()}
 
 
-def test_exact_fit(spark):
-    got = _nonzero(spark, [("R", "d1", "k", 3, "A")], [("R", 1, "A", "S1", 1.0, 3), ("R", 2, "A", "S2", 1.0, 5)])
-    assert got == [("d1", "S1", 3)]
+def test_hand_traced_cases(spark):
+    got = _run_cases(spark, CASES)
+    for name, (_, _, expected) in CASES.items():
+        assert got[name] == sorted(expected, key=str), name
 
 
-def test_nothing_on_hand(spark):
-    got = _nonzero(spark, [("R", "d1", "k", 2, "A")], [("R", 1, "A", "S1", 1.0, 0), ("R", 2, "A", "S2", 1.0, -4)])
-    assert got == [("d1", "S2", -2)]
-
-
-def test_non_positive_demand(spark):
-    demands = [("R", "d1", "k", 0, "A"), ("R", "d2", "k", -1, "A"), ("R", "d3", "k", 1, "A")]
-    got = _nonzero(spark, demands, [("R", 1, "A", "S1", 1.0, 1)])
-    assert got == [("d3", "S1", 1)]
-
-
-def test_scancode_repeated_in_pool(spark):
+def test_repeated_scancode_shortage_uses_last_lot(spark):
     demand, stock = allocation_inputs(
         spark, [("R", "d1", "k", 5, "A")], [("R", 1, "A", "S1", 1.0, 2), ("R", 2, "A", "S1", 7.0, 9)]
     )
@@ -42,24 +73,6 @@ def test_scancode_repeated_in_pool(spark):
     assert rows == [(1, 2, 1.0, False), (2, -3, 7.0, True)]
 
 
-def test_scancode_shared_by_pools(spark):
-    demands = [("R", "d1", "k", 3, "A"), ("R", "d2", "k", 3, "B")]
-    lots = [("R", 1, "A", "S1", 1.0, 4), ("R", 2, "B", "S1", 1.0, 100)]
-    assert _nonzero(spark, demands, lots) == [("d1", "S1", 3), ("d2", "S1", -2), ("d2", "S1", 1)]
-
-
-def test_counter_starts_at_first_row_reached(spark):
-    demands = [("R", "d1", "k", 1, "A"), ("R", "d2", "k", 3, "B")]
-    lots = [("R", 1, "A", "S0", 1.0, 5), ("R", 2, "A", "S1", 1.0, 1), ("R", 3, "B", "S1", 1.0, 9)]
-    assert _nonzero(spark, demands, lots) == [("d1", "S0", 1), ("d2", "S1", 3)]
-
-
-def test_null_stock_is_unlimited_and_lotless_demand_is_served(spark):
-    demands = [("R", "d1", "k", 7, "A"), ("R", "d2", "k", 4, "Z"), ("R", "d3", "k", 2, None)]
-    lots = [("R", 1, "A", "S1", 1.0, 2), ("R", 2, "A", "S2", 1.0, None), ("R", 3, "A", "S3", 1.0, 50)]
-    assert _nonzero(spark, demands, lots) == [("d1", "S1", 2), ("d1", "S2", 5), ("d2", None, 4), ("d3", None, 2)]
-
-
 def test_components_link_transitively_within_region(spark):
     lots = [
         ("R", 1, "A", "x", 1.0, 1), ("R", 2, "B", "x", 1.0, 1), ("R", 3, "B", "y", 1.0, 1),
@@ -74,77 +87,91 @@ def test_components_link_transitively_within_region(spark):
     }
 
 
-def _random_case(seed: int):
+def _random_case(seed: int, region_pair=("R1", "R2")):
     rnd = random.Random(seed)
     pools = [f"P{i}" for i in range(rnd.randint(1, 6))]
     codes = [f"C{i}" for i in range(rnd.randint(2, 10))]
-    lots, seq = [], 0
-    for region in ("R1", "R2"):
+    lots = []
+    for region in region_pair:
         for pool in pools:
             for _ in range(rnd.randint(0, 4)):
-                seq += 1
                 stock = rnd.choice([None, -2, 0, 1, 2, 3, 5, 8, 20])
                 code = rnd.choice(codes + [None])
-                lots.append((region, seq, pool, code, float(rnd.randint(0, 3)), stock))
+                lots.append((region, pool, code, float(rnd.randint(0, 3)), stock))
     demands = []
     for i in range(rnd.randint(1, 30)):
-        region = rnd.choice(["R1", "R2"])
+        region = rnd.choice(region_pair)
         pool = rnd.choice(pools + [None, "NOPE"])
         demands.append((region, f"o{rnd.randint(0, 9)}", f"s{i}", rnd.choice([-1, 0, 1, 2, 3, 7, 12]), pool))
     rnd.shuffle(lots)
     return demands, lots
 
 
+def _many_cases(seeds):
+    """Several random cases, each in its own pair of regions, with unique lot seqs."""
+    demands, lots = [], []
+    for i, seed in enumerate(seeds):
+        d, l = _random_case(seed, (f"A{i}", f"B{i}"))
+        demands += d
+        lots += l
+    lots = [(r, seq, *rest) for seq, (r, *rest) in enumerate(lots, start=1)]
+    return demands, lots
+
+
 def _model(demands, lots):
-    dem = pd.DataFrame(demands, columns=["region", "order_id", "sku", "qty", "stock_sku"])
-    dem["fc"] = dem["region"].map({"R1": "BOM1", "R2": "BLR1"})
-    stock = pd.DataFrame(lots, columns=["region", "seq", "stock_sku", "scancode", "mrp", "stock"])
-    stock["region"] = stock["region"].map({"R1": "MAHARASHTRA", "R2": "KARNATAKA"})
-    out = brute_force.allocate(dem.drop(columns=["region"]), stock)
-    return out
-
-
-@settings(max_examples=6, deadline=None)
-@given(st.integers(min_value=0, max_value=10_000))
-def test_random_pools_match_naive_model(spark, seed):
-    demands, lots = _random_case(seed)
+    """Run the naive model region by region (it routes by centre code, so each
+    region is given a routable centre and a known region name)."""
+    out = []
+    for region in sorted({d[0] for d in demands} | {l[0] for l in lots}):
+        dem = pd.DataFrame([d for d in demands if d[0] == region], columns=["region", "order_id", "sku", "qty", "stock_sku"])
+        stock = pd.DataFrame([l for l in lots if l[0] == region], columns=["region", "seq", "stock_sku", "scancode", "mrp", "stock"])
+        if dem.empty:
+            continue
+        dem["fc"] = "BOM1"
+        stock["region"] = "MAHARASHTRA"
+        res = brute_force.allocate(dem.drop(columns=["region"]), stock)
+        if len(res):
+            res["region"] = region
+            out.append(res)
+    return pd.concat(out) if out else pd.DataFrame(columns=["order_id", "sku", "lot_seq", "alloc_qty", "shortage"])
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=100_000), min_size=8, max_size=8))
+def test_random_pools_match_naive_model(spark, seeds):
+    demands, lots = _many_cases(seeds)
     expected = _model(demands, lots)
-    region_names = {"R1": "MAHARASHTRA", "R2": "KARNATAKA"}
-    demands = [(region_names[r], o, s, q, p) for r, o, s, q, p in demands]
-    lots = [(region_names[r], *rest) for r, *rest in lots]
     demand, stock = allocation_inputs(spark, demands, lots)
     alloc = Allocation(demand, stock)
-    got_all = {(r.order_id, r.sku, r.lot_seq): r.alloc_qty for r in allocate_fifo(demand, stock, alloc).collect()}
+    got_all = {(r.region, r.order_id, r.sku, r.lot_seq): r.alloc_qty for r in allocate_fifo(demand, stock, alloc).collect()}
     exp_all = {
-        (r.order_id, r.sku, None if pd.isna(r.lot_seq) else int(r.lot_seq)): int(r.alloc_qty)
+        (r.region, r.order_id, r.sku, None if pd.isna(r.lot_seq) else int(r.lot_seq)): int(r.alloc_qty)
         for r in expected.itertuples() if not r.shortage
-    } if len(expected) else {}
+    }
     assert got_all == exp_all
     got_lines = sorted(
-        (r.order_id, r.sku, r.lot_seq if r.lot_seq is not None else -1, r.alloc_qty, r.shortage)
+        (r.region, r.order_id, r.sku, r.lot_seq if r.lot_seq is not None else -1, r.alloc_qty, r.shortage)
         for r in allocation_lines(demand, stock, alloc).collect()
     )
     exp_lines = sorted(
-        (r.order_id, r.sku, -1 if pd.isna(r.lot_seq) else int(r.lot_seq), int(r.alloc_qty), bool(r.shortage))
+        (r.region, r.order_id, r.sku, -1 if pd.isna(r.lot_seq) else int(r.lot_seq), int(r.alloc_qty), bool(r.shortage))
         for r in expected.itertuples() if r.alloc_qty != 0
-    ) if len(expected) else []
+    )
     assert got_lines == exp_lines
 
 
 @pytest.mark.parametrize("chunks", [1, 5])
 def test_chunked_running_sums_match_plain_windows(spark, chunks):
-    demands, lots = _random_case(42)
-    demands = [({"R1": "MAHARASHTRA", "R2": "KARNATAKA"}[r], *rest) for r, *rest in demands]
-    lots = [({"R1": "MAHARASHTRA", "R2": "KARNATAKA"}[r], *rest) for r, *rest in lots]
+    demands, lots = _many_cases(range(40, 48))
     demand, stock = allocation_inputs(spark, demands, lots)
     plain = Allocation(demand, stock)
     assert not plain.chunked
-    base = sorted(tuple(r) for r in allocation_lines(demand, stock, plain).collect())
+    base = sorted((tuple(r) for r in allocation_lines(demand, stock, plain).collect()), key=str)
     spark.conf.set("spark.sql.shuffle.partitions", str(chunks))
     try:
         split = Allocation(demand, stock, max_task_rows=0)
         assert split.chunked
-        got = sorted(tuple(r) for r in allocation_lines(demand, stock, split).collect())
+        got = sorted((tuple(r) for r in allocation_lines(demand, stock, split).collect()), key=str)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == base
