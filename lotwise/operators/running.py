@@ -6,9 +6,9 @@ demand, so the running sums of the allocation are computed in two levels:
 
 1. range-partition the rows by (group, order); each partition is a chunk,
    and within a group the chunks follow the order;
-2. pin that assignment (persisted, so every later read -- and every
-   rebuilt block, which reuses the same range partitioner -- sees the same
-   chunks);
+2. write that assignment to the shared checkpoint folder, so every later
+   read and every retried task sees the same chunks, and the plan below it
+   is cut;
 3. total each (group, chunk) -- a small table -- and prefix those totals;
 4. run the window per (group, chunk) and add the chunk's offset.
 
@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.session import pin
+from lotwise.session import materialize
 
 _CHUNK = "_chunk"
 
@@ -75,7 +75,7 @@ def running_aggregate(
     group_cols, order_cols = list(group_cols), list(order_cols)
 
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in group_cols + order_cols])
-    ranged = pin(ranged.withColumn(_CHUNK, F.spark_partition_id()))
+    ranged = materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
 
     chunk_totals = ranged.groupBy(*group_cols, _CHUNK).agg(
         *[_agg(kind, F.col(src)).alias(f"_tot_{out}") for out, (kind, src) in aggregates.items()]

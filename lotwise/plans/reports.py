@@ -263,9 +263,11 @@ def lot_remaining_stock(stock: DataFrame, allocations: DataFrame) -> DataFrame:
 
 
 def pool_shortage_summary(routed: DataFrame, allocations: DataFrame, lotless: DataFrame, shortages: DataFrame) -> DataFrame:
-    """Per (region, stock_sku): demands, units demanded, allocated and short."""
+    """Per (region, stock_sku) of routed positive demand: demands, units
+    demanded, allocated and short.  Unrouted demand never reaches allocation
+    and is left out."""
     keys = ["order_id", "sku"]
-    dem = routed.where(F.col("qty") > 0).select("region", "stock_sku", *keys, "qty")
+    dem = routed.where(F.col("region").isNotNull() & (F.col("qty") > 0)).select("region", "stock_sku", *keys, "qty")
     got = allocations.select(*keys, "alloc_qty").unionByName(lotless.select(*keys, "alloc_qty"))
     got = got.groupBy(*keys).agg(F.sum("alloc_qty").alias("_got"))
     short = shortages.select(*keys, (-F.col("alloc_qty")).alias("_short"))

@@ -90,3 +90,9 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 def read_inputs(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All seven inputs of the billing job from one collection root."""
     return {name: read_table(spark, root, name, fmt) for name in REQUIRED_COLUMNS}
+
+
+def with_declared_types(df: DataFrame, name: str) -> DataFrame:
+    """Cast the columns of dataset ``name`` to its declared schema (by name)."""
+    fields = [f for f in SCHEMAS[name].fields if f.name in df.columns]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in fields])
