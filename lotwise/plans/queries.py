@@ -12,6 +12,7 @@ from lotwise.operators import allocation as alloc_ops
 from lotwise.operators import demand as dem_ops
 from lotwise.plans import reports
 from lotwise.plans.billing import BillingRun
+from lotwise.session import materialize
 from lotwise.sources.tables import read_inputs, read_table
 
 
@@ -304,7 +305,7 @@ def allocation_lines(spark: SparkSession, root: str) -> DataFrame:
     Uses the demand of ``consolidate_demand`` (no states, amounts or codes).
     """
     t = _inputs(spark, root)
-    demand = dem_ops.route(dem_ops.consolidate_demand(t["shipments"], t["billed"], t["products"]))
+    demand = materialize(dem_ops.route(dem_ops.consolidate_demand(t["shipments"], t["billed"], t["products"])))
     lines = alloc_ops.allocation_lines(demand, t["stock"])
     qty = demand.select("order_id", "sku", "qty")
     return lines.join(qty, ["order_id", "sku"]).select(

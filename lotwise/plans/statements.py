@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result plain SQL can state.
+"""SQL statements of the jobs whose result plain SQL can state.
 
 Each ``sql/<job>.sql`` file is a DuckDB statement over the input tables
 registered as views under their names; tests compare it with the job.
@@ -9,8 +9,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name to its reference SQL."""
+def sql_statements() -> dict[str, str]:
+    """Job name to its SQL statement."""
     folder = resources.files("lotwise.plans").joinpath("sql")
     return {
         entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
