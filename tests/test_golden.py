@@ -54,3 +54,11 @@ def test_golden_lines(spark):
     assert got == EXPECTED_LINES
     assert run.clean_lines().count() == 7
     assert run.error_lines().count() == 5
+
+
+def test_empty_shipment_report_gives_empty_outputs(spark):
+    inputs = golden_inputs(spark)
+    inputs["shipments"] = inputs["shipments"].limit(0)
+    run = BillingRun(inputs)
+    assert run.demand.count() == 0
+    assert run.lines.count() == 0
