@@ -9,7 +9,7 @@ from fixtures import allocation_inputs
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwise.operators.allocation import Allocation, allocate_fifo, allocation_lines, linked_pool_components
+from lotwise.operators.allocation import Allocation, allocate_fifo, allocate_stock, allocation_lines, linked_pool_components
 
 
 # Hand-traced allocator cases: (demands, lots, expected nonzero rows).  Each
@@ -175,3 +175,20 @@ def test_chunked_running_sums_match_plain_windows(spark, chunks):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == base
+
+
+def test_allocate_stock_keeps_caller_column_names(spark):
+    demand = spark.createDataFrame(
+        [("R", "A", "o1", "k", 3), ("R", "A", "o2", "k", 4)],
+        "state string, pool string, `Amazon Order Id` string, `Merchant SKU` string, `Shipped Quantity` bigint",
+    )
+    stock = spark.createDataFrame(
+        [("R", "A", 1, "S1", 5, 10.0)], "state string, pool string, position bigint, Scancode string, Stock bigint, mrp double"
+    )
+    out = allocate_stock(
+        demand, stock, order_col="Amazon Order Id", sku_col="Merchant SKU", required_col="Shipped Quantity",
+        available_col="Stock", scancode_col="Scancode", pool_cols=("state", "pool"), lot_order_col="position",
+    )
+    assert {"Amazon Order Id", "Merchant SKU", "Shipped Quantity", "Stock", "Scancode", "position", "state", "pool"} <= set(out.columns)
+    got = sorted((r["Amazon Order Id"], r["alloc_qty"], r["shortage"]) for r in out.collect())
+    assert got == [("o1", 3, False), ("o2", -2, True), ("o2", 2, False)]
