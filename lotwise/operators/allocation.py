@@ -351,8 +351,8 @@ class Allocation:
         chunked = self._largest_pool(positive) > self.max_task_rows
         self.chunked = chunked
         # Three branches (set-wise, linked, shortages) read these intervals;
-        # writing them once cuts the demand lineage beneath.
-        dem = materialize(_demand_intervals(with_lots, chunked).join(comp, list(POOL), "left"))
+        # they are kept once (the demand beneath is already checkpointed).
+        dem = pin(_demand_intervals(with_lots, chunked).join(comp, list(POOL), "left"))
         linked = F.coalesce(F.col("pools"), F.lit(1)) > 1
         has_linked = self.components.where(F.col("pools") > 1).limit(1).count() > 0
 
