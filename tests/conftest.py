@@ -18,7 +18,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,3 +35,10 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="lotwise-test-")
+
+
+@pytest.fixture(autouse=True, scope="module")
+def release_cached_frames(spark):
+    """Frames persisted by one test module are released before the next."""
+    yield
+    spark.catalog.clearCache()
