@@ -54,10 +54,11 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts never repeat anything; rows with the same id count as one document.
     """
     lines = _lines(docs, id_column, text_column)
-    halves = [h.alias(f"half{i}") for i, h in enumerate(_halves(F.split("content", " ")))]
-    names = [f"half{i}" for i in range(len(halves))]
+    halves = let(F.split("content", " "), lambda words: F.array(*_halves(words)))
+    names = [f"half{i}" for i in range(4)]
     distinct = written(
-        lines.select("place", "digest", *halves)
+        lines.select("place", "digest", halves.alias("halves"))
+        .select("place", "digest", *[F.get("halves", F.lit(i)).alias(n) for i, n in enumerate(names)])
         .groupBy("digest")
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"), *[F.first(n).alias(n) for n in names]),
         "lines",
