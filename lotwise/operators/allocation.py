@@ -47,8 +47,9 @@ from pyspark.sql import types as T
 
 from lotwise.config import CANDIDATE_COLUMNS
 from lotwise.operators import sequential
+from lotwise.operators.components import connected_components
 from lotwise.operators.running import running_aggregate
-from lotwise.session import materialize, pin
+from lotwise.session import pin
 
 POOL = ("region", "stock_sku")
 
@@ -77,55 +78,24 @@ def routed_demand(demand: DataFrame) -> DataFrame:
 # Linked pools
 
 
-def linked_pool_components(stock: DataFrame, max_rounds: int = 64) -> DataFrame:
+def linked_pool_components(stock: DataFrame) -> DataFrame:
     """Group each region's pools that share non-NULL scancodes, transitively.
 
     One row per pool (region, non-NULL stock_sku): ``component`` is the
     smallest stock_sku of its connected set and ``pools`` the set's size.
-    Labels spread by repeated minimum-label joins over a star of links (each
-    pool to its scancodes), so no scancode emits all pairs of its pools.
-    Each round is checkpointed; rounds stop when no label changes.
+    Every pool links to the smallest pool of each of its scancodes, so no
+    scancode emits all pairs of its pools.
     """
-    pools = stock.where(F.col("stock_sku").isNotNull()).select(*POOL).distinct()
-    codes = (
-        stock.where(F.col("stock_sku").isNotNull() & F.col("scancode").isNotNull())
-        .select("region", "stock_sku", "scancode")
-        .distinct()
+    known = stock.where(F.col("stock_sku").isNotNull())
+    pools = known.select(*POOL).distinct()
+    codes = known.where(F.col("scancode").isNotNull()).select("region", "scancode", "stock_sku").distinct()
+    lowest = codes.groupBy("region", "scancode").agg(F.min("stock_sku").alias("_lowest"))
+    links = (
+        codes.join(lowest, ["region", "scancode"])
+        .where("stock_sku <> _lowest")
+        .select(F.struct(*POOL).alias("a"), F.struct("region", F.col("_lowest").alias("stock_sku")).alias("b"))
     )
-    shared = (
-        codes.groupBy("region", "scancode")
-        .agg(F.countDistinct("stock_sku").alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("region", "scancode")
-    )
-    links = pin(codes.join(shared, ["region", "scancode"], "left_semi"))
-    labels = links.select(*POOL).distinct().withColumn("component", F.col("stock_sku"))
-    rounds = max_rounds if links.limit(1).count() else 0
-    for round_no in range(rounds):
-        per_code = (
-            links.join(labels, list(POOL))
-            .groupBy("region", "scancode")
-            .agg(F.min("component").alias("component"))
-        )
-        relabelled = links.join(per_code, ["region", "scancode"]).groupBy(*POOL).agg(
-            F.min("component").alias("component")
-        )
-        # Pin each round; every fourth round also cuts the growing lineage.
-        relabelled = materialize(relabelled) if round_no % 4 == 3 else pin(relabelled)
-        changed = (
-            relabelled.alias("n")
-            .join(labels.alias("o"), list(POOL))
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        previous, labels = labels, relabelled
-        previous.unpersist()
-        if changed == 0:
-            break
-    else:
-        if rounds:
-            raise RuntimeError("linked pool labels did not settle")
+    labels = connected_components(links, "a", "b").select("node.*", F.col("component.stock_sku").alias("component"))
     with_label = pools.join(labels, list(POOL), "left").withColumn(
         "component", F.coalesce("component", "stock_sku")
     )

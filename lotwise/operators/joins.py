@@ -18,26 +18,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 # A join key is hot when it holds more fact rows than this.
 HOT_KEY_MIN_ROWS = 1_000_000
-# Most hot keys salted in one join; the rest are left to adaptive execution.
-HOT_KEY_LIMIT = 64
+# ... and more than this share of them all, so there can't be more than a thousand hot keys.
+HOT_KEY_MIN_SHARE = 0.001
 # Number of salt buckets a hot key is split into.
 SALT_BUCKETS = 32
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads no more than needed."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
-def hot_keys(fact: DataFrame, keys: Sequence[str], min_rows: int, limit: int) -> list[tuple]:
-    """The heaviest join keys of ``fact`` above ``min_rows`` rows (a bounded top-k)."""
+def hot_keys(fact: DataFrame, keys: Sequence[str], min_rows: int) -> list[tuple]:
+    """All join keys of ``fact`` above ``min_rows`` rows and the least share of a hot key."""
+    min_rows = max(min_rows, fact.count() * HOT_KEY_MIN_SHARE)
     counted = (
         fact.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
         .groupBy(*keys)
         .count()
         .where(F.col("count") > min_rows)
-        .orderBy(F.col("count").desc())
-        .limit(limit)
     )
     return [tuple(r[k] for k in keys) for r in counted.collect()]
 
@@ -62,7 +61,7 @@ def join_dimension(
     keys = list(keys)
     if has_at_most(dim, broadcast_max_rows):
         return fact.join(F.broadcast(dim), keys, how)
-    hot = hot_keys(fact, keys, hot_key_min_rows, HOT_KEY_LIMIT) if salt_by else []
+    hot = hot_keys(fact, keys, hot_key_min_rows) if salt_by else []
     if not hot:
         return fact.join(dim, keys, how)
     is_hot = F.struct(*keys).isin([F.struct(*[F.lit(v) for v in key]) for key in hot])

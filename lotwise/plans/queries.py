@@ -280,6 +280,12 @@ def drop_unallocated(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def billing_stock_pressure(spark: SparkSession, root: str) -> DataFrame:
+    """Units demanded against units in stock per pool, before allocation."""
+    run = _run(spark, root)
+    return reports.billing_stock_pressure(run.routed, run.inputs["stock"])
+
+
 def demand_without_stock(spark: SparkSession, root: str) -> DataFrame:
     """Routed positive demand whose pool holds no stock row."""
     run = _run(spark, root)

@@ -118,7 +118,8 @@ def legacy_key_differences(shipments: DataFrame, billed: DataFrame) -> DataFrame
     Columns: seq, order_id, sku, qty, fc, legacy_key, legacy_billed, typed_billed.
     """
     kept = exclude_centre(shipments).select("seq", *LEDGER_KEYS)
-    ship_float = kept.where(F.col("qty").isNull()).limit(1).count() > 0
+    # The number format was fixed for the whole file, before any centre was left out.
+    ship_float = shipments.where(F.col("qty").isNull()).limit(1).count() > 0
     billed_float = billed.where(F.col("qty").isNull()).limit(1).count() > 0
     ship_keyed = kept.withColumn("legacy_key", _legacy_key(kept, ship_float))
     ledger_keys = billed.select(_legacy_key(billed, billed_float).alias("legacy_key")).distinct()
@@ -250,6 +251,36 @@ def account_billing_totals(clean: DataFrame) -> DataFrame:
     )
 
 
+def billing_stock_pressure(routed: DataFrame, stock: DataFrame) -> DataFrame:
+    """Units demanded against units in stock per pool, before allocation.
+
+    Of a pool's lots with one scancode only the first counts towards
+    ``stock_units``; negative stock counts as 0.  A counting lot without a
+    stock figure is endless: it sets ``unlimited`` and the pool is never short.
+    """
+    pool = ["region", "stock_sku"]
+    demand = routed.where("qty > 0").groupBy(*pool).agg(F.sum("qty").alias("demand_units"))
+    own_code = F.when(F.col("scancode").isNull(), F.col("seq")).alias("uncoded")
+    counters = stock.groupBy(*pool, "scancode", own_code).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.struct("seq", "stock")).alias("first")
+    )
+    supply = counters.groupBy(*pool).agg(
+        F.sum("rows").alias("lots"),
+        F.sum(F.greatest(F.coalesce("first.stock", F.lit(0)), F.lit(0))).alias("stock_units"),
+        F.max(F.col("first.stock").isNull()).alias("unlimited"),
+    )
+    same = (demand["region"] == supply["region"]) & demand["stock_sku"].eqNullSafe(supply["stock_sku"])
+    units = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("demand_units", "lots", "stock_units")}
+    unlimited = F.coalesce("unlimited", F.lit(False))
+    short = F.greatest(units["demand_units"] - units["stock_units"], F.lit(0))
+    return demand.join(supply, same, "full").select(
+        *[F.coalesce(demand[c], supply[c]).alias(c) for c in pool],
+        *[value.alias(name) for name, value in units.items()],
+        unlimited.alias("unlimited"),
+        F.when(unlimited, F.lit(0)).otherwise(short).cast("bigint").alias("short_units"),
+    )
+
+
 def lot_remaining_stock(stock: DataFrame, allocations: DataFrame) -> DataFrame:
     """Stock left per lot after this run's allocations (the snapshot is unchanged)."""
     booked = allocations.groupBy("lot_seq").agg(F.sum("alloc_qty").alias("_booked"))

@@ -10,6 +10,8 @@ no single task numbers the whole report.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,14 @@ class MissingColumnsError(ValueError):
     """A report lacks columns the job needs."""
 
 
-def _delimited(spark: SparkSession, paths: str | Sequence[str], sep: str) -> DataFrame:
+def _delimited(
+    spark: SparkSession, paths: str | Sequence[str], sep: str, required: Sequence[str], what: str
+) -> DataFrame:
+    """All files as text columns by header name, each row with its file and place in it.
+
+    Files may order their columns differently; every header must hold the
+    ``required`` columns.
+    """
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -45,7 +54,23 @@ def _delimited(spark: SparkSession, paths: str | Sequence[str], sep: str) -> Dat
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
     )
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+    listed = spark.read.format("text").load(paths if isinstance(paths, str) else list(paths)).inputFiles()
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in map(unquote, listed):
+        by_header.setdefault(tuple(reader.csv(path).columns), []).append(path)
+    parts = []
+    for files in by_header.values():
+        part = reader.csv(files)
+        check_header(part, required, what)
+        parts.append(
+            part.select(
+                "*",
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_start"),
+                F.monotonically_increasing_id().alias("_line"),
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def check_header(df: DataFrame, required: Sequence[str], what: str) -> None:
@@ -59,9 +84,6 @@ def _with_file_order(df: DataFrame) -> DataFrame:
     """Add ``seq``: 1, 2, ... in file order (path, split start, line)."""
     keyed = df.select(
         "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_line"),
         F.lit(0).alias("_all"),
         F.lit(1).alias("_one"),
     )
@@ -69,13 +91,23 @@ def _with_file_order(df: DataFrame) -> DataFrame:
     return numbered.drop("_file", "_start", "_line", "_all", "_one")
 
 
+def _parsed(text: F.Column, kind: T.DataType) -> F.Column:
+    """``text`` as ``kind``; whole numbers may be written with decimals, as in ``1.0``."""
+    if isinstance(kind, T.StringType):
+        return text
+    if not isinstance(kind, T.LongType):
+        return text.try_cast(kind)
+    number = text.try_cast("decimal(38,6)")
+    return F.when(number == F.floor(number), number.try_cast(kind))
+
+
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
         if field.name == "seq" or field.name not in df.columns:
             continue
         c = F.col(field.name)
-        cols.append(c if isinstance(field.dataType, T.StringType) else c.try_cast(field.dataType).alias(field.name))
+        cols.append(_parsed(c, field.dataType).alias(field.name))
     return df.select(F.col("seq").cast("bigint"), *cols)
 
 
@@ -92,8 +124,7 @@ def read_report(
     Empty fields read as NULL; text is kept exactly as written.  ``seq``
     follows file order.  A header without ``required`` columns fails the read.
     """
-    raw = _delimited(spark, paths, sep)
-    check_header(raw, required, table)
+    raw = _delimited(spark, paths, sep, required, table)
     return _typed(_with_file_order(raw), SCHEMAS[table])
 
 
@@ -116,7 +147,7 @@ def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
         listed = spark.read.option("pathGlobFilter", pattern).format("text").load(folder).inputFiles()
     except AnalysisException:
         return []
-    return sorted(listed, key=lambda p: p.encode("utf-8"))
+    return sorted(map(unquote, listed), key=lambda p: p.encode("utf-8"))
 
 
 def read_glob(
@@ -139,12 +170,11 @@ def read_glob(
     if not files:
         return spark.createDataFrame([], schema)
     chosen = files[:1] if first_only else files
-    raw = _delimited(spark, chosen, sep)
-    check_header(raw, list(columns), pattern)
+    raw = _delimited(spark, chosen, sep, list(columns), pattern)
     out = []
     for name, dtype in columns.items():
         c = F.col(name)
-        out.append(c if isinstance(dtype, T.StringType) else c.try_cast(dtype).alias(name))
+        out.append(_parsed(c, dtype).alias(name))
     return raw.select(*out)
 
 

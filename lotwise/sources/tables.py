@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from lotwise.config import REQUIRED_COLUMNS
 
@@ -69,20 +70,31 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return single if os.path.exists(single) or "://" in root else os.path.join(root, name)
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, root: str, name: str, fmt: str = "parquet", *, all_columns: bool = False
+) -> DataFrame:
     """Read dataset ``name`` from a collection root, keeping every row as stored.
 
     Unknown names fail with an error naming them.  Parquet datasets are read
     with their stored schema (so a mistyped column can be reported by
-    ``validate_inputs``) and projected to the known columns they hold.
+    ``validate_inputs``) and, unless ``all_columns`` is set, projected to the
+    known columns they hold.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known tables: {', '.join(KNOWN_TABLES)}")
     path = table_path(root, name, fmt)
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        try:
+            df = spark.read.parquet(path)
+        except AnalysisException:
+            # Only Spark can list a folder behind a URI, so the folder's other name is tried.
+            if "://" not in root:
+                raise
+            df = spark.read.parquet(os.path.join(root, name))
     else:
         df = spark.read.format(fmt).schema(SCHEMAS[name]).load(path)
+    if all_columns:
+        return df
     known = [f.name for f in SCHEMAS[name].fields if f.name in df.columns]
     return df.select(*known)
 
