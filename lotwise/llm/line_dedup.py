@@ -27,21 +27,34 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Non-blank lines with their place and digest; white space inside a line counts as one space."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     split = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    content = F.trim(F.regexp_replace("content", r"[\x20\x09-\x0D]+", " "))
+    # Most lines have single spaces only and need no rewriting.
+    uneven = F.lit(False)
+    for mark in ("  ", "\t", "\r", "\v", "\f"):
+        uneven = uneven | F.contains("content", F.lit(mark))
+    content = F.trim(F.when(uneven, F.regexp_replace("content", r"[\x20\x09-\x0D]+", " ")).otherwise(F.col("content")))
     # NULL ids come after all others.
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "line")
     return split.select(place.alias("place"), content.alias("content")).where("content <> ''").withColumn("digest", F.unhex(F.md5("content")))
 
 
-def _halves(words: Column) -> list[Column]:
-    """Hashes of the first and last words, for both half lengths that a line one edit away may have."""
-    size = F.size(words)
+def _halves(content: Column, size: Column) -> list[Column]:
+    """Hashes of the first and last words, for both half lengths that a line one edit away may have.
+
+    The halves are cut from the text itself; building arrays of words would cost far more.
+    """
     out = []
-    for length in (F.floor(size / 2), F.floor((size - 1) / 2)):
+    # Both lengths are the same for odd sizes.
+    for length, needed in ((F.floor(size / 2), F.lit(True)), (F.floor((size - 1) / 2), size % 2 == 0)):
         length = length.cast("int")
-        out.append(F.xxhash64(F.lit("first"), length, F.slice(words, 1, length)))
-        out.append(F.xxhash64(F.lit("last"), length, F.slice(words, size - length + 1, length)))
-    return [F.when(size >= MIN_WORDS_FOR_EDIT, h) for h in out]
+        first = F.call_function("substring_index", content, F.lit(" "), length)
+        last = F.call_function("substring_index", content, F.lit(" "), -length)
+        for kind, half in (("first", first), ("last", last)):
+            out.append(F.when((size >= MIN_WORDS_FOR_EDIT) & needed, F.xxhash64(F.lit(kind), length, half)))
+    return out
+
+
+def _words_in(content: Column) -> Column:
+    return F.octet_length(content) - F.octet_length(F.replace(content, F.lit(" "), F.lit(""))) + 1
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -53,15 +66,13 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     itself has an earlier neighbour, which is then named.  Blank lines and NULL
     texts never repeat anything; rows with the same id count as one document.
     """
-    lines = _lines(docs, id_column, text_column)
-    halves = let(F.split("content", " "), lambda words: F.array(*_halves(words)))
     names = [f"half{i}" for i in range(4)]
+    sized = _lines(docs, id_column, text_column).withColumn("size", _words_in(F.col("content")))
+    halves = dict(zip(names, _halves(F.col("content"), F.col("size")), strict=True))
+    lines = written(sized.withColumns(halves).drop("size"), "lines")
     distinct = written(
-        lines.select("place", "digest", halves.alias("halves"))
-        .select("place", "digest", *[F.get("halves", F.lit(i)).alias(n) for i, n in enumerate(names)])
-        .groupBy("digest")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"), *[F.first(n).alias(n) for n in names]),
-        "lines",
+        lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"), *[F.first(n).alias(n) for n in names]),
+        "distinct-lines",
     )
     near = _near_lines(lines, distinct, names)
     dropped = (
