@@ -27,6 +27,8 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Non-blank lines with their place and digest; white space inside a line counts as one space."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     split = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
+    # Blank lines go before the rest is worked out; a filter on the result would work it out twice.
+    split = split.where(F.ltrim("content", F.lit(" \t\r\v\f")) != "")
     # Most lines have single spaces only and need no rewriting.
     uneven = F.lit(False)
     for mark in ("  ", "\t", "\r", "\v", "\f"):
@@ -34,7 +36,7 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     content = F.trim(F.when(uneven, F.regexp_replace("content", r"[\x20\x09-\x0D]+", " ")).otherwise(F.col("content")))
     # NULL ids come after all others.
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "line")
-    return split.select(place.alias("place"), content.alias("content")).where("content <> ''").withColumn("digest", F.unhex(F.md5("content")))
+    return split.select(place.alias("place"), content.alias("content")).withColumn("digest", F.unhex(F.md5("content")))
 
 
 def _halves(content: Column, size: Column) -> list[Column]:
