@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from lotwise.session import work_folder, written
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Space set aside for logs in each of many small stores would exceed what they hold.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # White space of any kind and length counts as one space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -97,8 +102,9 @@ def _run_stream(arrivals: DataFrame) -> DataFrame:
     spark = arrivals.sparkSession
     folder, checkpoint = work_folder(spark, "arrivals"), work_folder(spark, "digests")
     arrivals.write.parquet(folder)
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         stream = spark.readStream.schema(arrivals.schema).parquet(folder)
         query = (
@@ -113,4 +119,5 @@ def _run_stream(arrivals: DataFrame) -> DataFrame:
             "state",
         )
     finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
