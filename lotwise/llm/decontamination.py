@@ -225,7 +225,6 @@ def _candidates(words: Words, numbers: np.ndarray, index: LeakIndex, width: int,
     if not len(known):
         return []
     step = width // 4
-    starts_of_text = np.searchsorted(words.text, np.arange(words.text[-1] + 2))
     # Windows start every quarter of their width.  Squared lengths, over all words and over those that items use:
     first = np.flatnonzero(words.at % step == 0)
     text, at = words.text[first], words.at[first]
@@ -238,23 +237,21 @@ def _candidates(words: Words, numbers: np.ndarray, index: LeakIndex, width: int,
         shared[same] += familiar[same + ahead]
     # A window near an item owes enough of its length to words that items use; only such windows are projected.
     open_ = np.flatnonzero(shared >= lengths * MIN_COSINE**2)
-    stop = np.minimum(starts_of_text[text[open_] + 1], first[open_] + width)
-    sizes = stop - first[open_]
-    inside = np.repeat(first[open_] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    stops = np.append(first[1:], len(numbers))
     found, item = [], []
     # As many windows at once as keep their projections small.
     for part in range(0, len(open_), WINDOWS_AT_ONCE):
-        chosen = slice(part, part + WINDOWS_AT_ONCE)
-        begin = int(sizes[:part].sum())
-        tokens = numbers[inside[begin : begin + int(sizes[chosen].sum())]]
-        row = np.repeat(np.arange(len(sizes[chosen])), sizes[chosen])[tokens >= 0]
-        tokens = tokens[tokens >= 0]
-        if not len(tokens):
-            continue
-        ends = np.flatnonzero(np.diff(row, prepend=-1))
-        near = np.add.reduceat(index.to_latent[tokens], ends, axis=0) @ index.vectors[items].T
-        at_row, at_item = np.nonzero(near >= MIN_COSINE * np.sqrt(lengths[open_[chosen]][row[ends]])[:, None])
-        found.append(open_[chosen][row[ends]][at_row])
+        windows = open_[part : part + WINDOWS_AT_ONCE]
+        # Windows overlap, so each quarter is projected once and windows add up theirs.
+        quarters = np.minimum(windows[:, None] + np.arange(4), len(first) - 1)
+        own = (text[quarters] == text[windows][:, None]) & (quarters == windows[:, None] + np.arange(4))
+        used, place = np.unique(quarters[own], return_inverse=True)
+        at_quarter = np.full(quarters.shape, len(used))
+        at_quarter[own] = place
+        projected = _projections(numbers, first[used], stops[used], index.to_latent)[at_quarter].sum(axis=1)
+        near = projected @ index.vectors[items].T
+        at_row, at_item = np.nonzero(near >= MIN_COSINE * np.sqrt(lengths[windows])[:, None])
+        found.append(windows[at_row])
         item.append(at_item)
     if not found:
         return []
@@ -262,6 +259,17 @@ def _candidates(words: Words, numbers: np.ndarray, index: LeakIndex, width: int,
     return list(zip(text[found].tolist(), at[found].tolist(), items[item].tolist(), strict=True))
 
 
+def _projections(numbers: np.ndarray, starts: np.ndarray, stops: np.ndarray, to_latent: np.ndarray) -> np.ndarray:
+    """Latent vectors of the short word ranges from ``starts`` to ``stops``, and a zero vector after them."""
+    out = np.zeros((len(starts) + 1, to_latent.shape[1]), np.float32)
+    # One word of every range at a time: far faster in numpy than summing range by range.
+    for ahead in range(int((stops - starts).max(initial=0))):
+        inside = np.flatnonzero(starts + ahead < stops)
+        words = numbers[starts[inside] + ahead]
+        out[inside[words >= 0]] += to_latent[words[words >= 0]]
+    return out
+
+
 def _common_share(wanted: np.ndarray, passage: np.ndarray) -> float:
     """Length of the longest common subsequence as a share of ``wanted``, 64 and more words at a time as bits."""
     places: dict[int, int] = {}
@@ -269,7 +277,7 @@ def _common_share(wanted: np.ndarray, passage: np.ndarray) -> float:
         places[word] = places.get(word, 0) | 1 << i
     everything = (1 << len(wanted)) - 1
     open_ = everything
-    for word in passage.tolist():
+    for word in passage[passage >= 0].tolist():
         if hit := open_ & places.get(word, 0):
             open_ = ((open_ + hit) | (open_ - hit)) & everything
     return (len(wanted) - open_.bit_count()) / len(wanted)
