@@ -1,9 +1,11 @@
 """Benchmark items that leaked into a corpus, also reworded.
 
 Passages are compared by their telling words first: benchmark items and
-windows of documents become TF-IDF vectors, and a randomised singular value
-decomposition of the items, worked out by Spark tasks, gives a latent space in
-which a cosine search proposes candidates.  Word statistics cover the corpus.
+windows of documents become TF-IDF vectors, and singular value decompositions
+of the items, worked out by Spark tasks, give latent spaces in which a cosine
+search proposes candidates.  Each space serves a group of items and has as many
+dimensions as it takes to keep them whole.  Word statistics cover the corpus.
+Places that hold an item word for word are candidates whatever surrounds them.
 A candidate counts as a leak if it holds most of the item's words in order
 (longest common subsequence) and the item's answer as well.
 """
@@ -12,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,8 @@ from lotwise.llm.text import text_slices
 MAX_BENCHMARK_BYTES = 4 << 20
 # Items of fewer words are too common to tell a leak and are not searched for.
 MIN_ITEM_WORDS = 5
-DIMENSIONS, SPARE_DIMENSIONS, POWER_STEPS = 192, 16, 2
+# Items that share a latent space, and numbers that its table of words may hold; long items share it with fewer.
+SPACE_ITEMS, SPACE_NUMBERS = 150, 4 << 20
 MIN_COSINE = 0.5
 # Shares of the item's words, and of its answer's, that a leak holds in order.
 MIN_ITEM_SHARE, MIN_ANSWER_SHARE = 0.6, 0.6
@@ -37,9 +42,38 @@ WINDOWS_AT_ONCE = 2000
 LETTERS_AND_DIGITS = r"[^\p{L}\p{N}]+"
 
 
+@dataclass
+class LatentSpace:
+    """Latent vectors of items that are sought in windows of ``width`` words.
+
+    ``row`` gives each vocabulary word's row in ``to_latent``, -1 for words
+    that none of the items uses and, at its end, for words out of the vocabulary.
+    """
+
+    width: int
+    items: np.ndarray
+    row: np.ndarray
+    to_latent: np.ndarray
+    vectors: np.ndarray
+
+
+@dataclass
+class Anchors:
+    """Each item's rarest word, by which copies of it are looked up.
+
+    ``items`` are sorted by that word; those of a word start at ``first`` and
+    are ``count`` many.  ``at`` is the word's place in each item.
+    """
+
+    items: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    at: np.ndarray
+
+
 @dataclass
 class LeakIndex:
-    """Benchmark items as word numbers and latent vectors; ``width`` is the window each is sought in."""
+    """Benchmark items as word numbers, with what finds their copies and reworded forms."""
 
     ids: list
     words: list[np.ndarray]
@@ -47,9 +81,8 @@ class LeakIndex:
     vocabulary: pa.Array
     weights: np.ndarray
     unknown_weight: float
-    to_latent: np.ndarray
-    vectors: np.ndarray
-    width: np.ndarray
+    anchors: Anchors
+    spaces: list[LatentSpace]
 
 
 def build_index(
@@ -73,9 +106,6 @@ def build_index(
     kept = [i for i, w in enumerate(of_items) if len(w) >= MIN_ITEM_WORDS]
     items = [of_items[i] for i in kept]
     weights = _word_weights(docs.select(F.col(doc_text_column).alias("text")), vocabulary)
-    basis = _latent_basis(docs.sparkSession, items, weights)
-    to_latent = (weights[:, None] * basis).astype(np.float32)
-    vectors = np.array([to_latent[w].sum(axis=0) for w in items], np.float32).reshape(len(items), -1)
     return LeakIndex(
         [rows[i]["id"] for i in kept],
         items,
@@ -83,9 +113,8 @@ def build_index(
         vocabulary,
         weights,
         float(np.median(weights)) if len(weights) else 0.0,
-        to_latent,
-        _unit(vectors),
-        np.array([max(16, 1 << (len(w) - 1).bit_length()) for w in items], int),
+        _anchors(items, weights),
+        _latent_spaces(docs.sparkSession, items, weights),
     )
 
 
@@ -125,39 +154,55 @@ def _word_weights(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 0.01
 
 
-def _latent_basis(spark: SparkSession, items: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors of the items' TF-IDF vectors, by a randomised range finder.
+def _anchors(items: list[np.ndarray], weights: np.ndarray) -> Anchors:
+    at = np.array([int(np.argmax(weights[w])) for w in items], np.int64)
+    word = np.array([w[i] for w, i in zip(items, at, strict=True)], np.int64)
+    # One more word than the vocabulary has stands for all others.
+    count = np.bincount(word, minlength=len(weights) + 1)
+    return Anchors(np.argsort(word, kind="stable"), np.cumsum(count) - count, count, at)
 
-    Each task multiplies its own items; only vocabulary-sized results meet.
-    """
-    size = len(weights)
-    if not items:
-        return np.zeros((size, 1))
-    passages = spark.createDataFrame([(w.tolist(),) for w in items], "words array<bigint>")
-
-    def times(basis: np.ndarray) -> np.ndarray:
-        """The passages' Gram matrix times ``basis``."""
-        shared = spark.sparkContext.broadcast((weights[:, None] * basis).astype(np.float32))
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros_like(shared.value)
-            for batch in batches:
-                column = batch.column("words")
-                words, passage = pc.list_flatten(column).to_numpy(), pc.list_parent_indices(column).to_numpy()
-                projected = np.zeros((batch.num_rows, out.shape[1]), np.float32)
-                np.add.at(projected, passage, shared.value[words])
-                np.add.at(out, words, projected[passage])
-            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], names=["part"])
-
-        parts = passages.mapInArrow(multiply, "part binary").collect()
-        return weights[:, None] * sum(np.frombuffer(p["part"], np.float32).reshape(basis.shape).astype(float) for p in parts)
-
-    wanted = min(size, DIMENSIONS + SPARE_DIMENSIONS)
-    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((size, wanted)))[0]
-    for _ in range(POWER_STEPS):
-        basis = np.linalg.qr(times(basis))[0]
-    small = basis.T @ times(basis)
-    return basis @ np.linalg.eigh((small + small.T) / 2)[1][:, ::-1][:, :DIMENSIONS]
+
+def _width(item: np.ndarray) -> int:
+    """Words of the windows in which an item is sought."""
+    return max(16, 1 << (len(item) - 1).bit_length())
+
+
+def _latent_spaces(spark: SparkSession, items: list[np.ndarray], weights: np.ndarray) -> list[LatentSpace]:
+    """Latent spaces of all items; each task decomposes the TF-IDF vectors of its own groups."""
+    widths = np.array([_width(w) for w in items], int)
+    groups = []
+    for width in np.unique(widths).tolist():
+        same = np.flatnonzero(widths == width)
+        size = max(1, min(SPACE_ITEMS, isqrt(SPACE_NUMBERS // width)))
+        groups += [(width, part) for part in np.array_split(same, -(-len(same) // size))]
+    if not groups:
+        return []
+    used = [np.unique(np.concatenate([items[i] for i in part])) for _, part in groups]
+    rows = [
+        (nr, weights[words].tolist(), [np.searchsorted(words, items[i]).tolist() for i in part])
+        for nr, ((_, part), words) in enumerate(zip(groups, used, strict=True))
+    ]
+
+    def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch.to_pylist():
+                weight = np.array(group["weights"])
+                passages = np.array([np.bincount(w, minlength=len(weight)) * weight for w in group["items"]])
+                # Of equal lengths, so that items of common words keep their dimensions too.
+                _, strength, basis = np.linalg.svd(_unit(passages), full_matrices=False)
+                table = (weight[:, None] * basis[strength > 1e-6 * strength[0]].T).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([group["nr"]]), pa.array([table.tobytes()], pa.binary())], names=["nr", "part"])
+
+    frame = spark.createDataFrame(rows, "nr bigint, weights array<double>, items array<array<bigint>>")
+    tables = {r["nr"]: r["part"] for r in frame.mapInArrow(decompose, "nr bigint, part binary").collect()}
+    spaces = []
+    for nr, ((width, part), words) in enumerate(zip(groups, used, strict=True)):
+        row = np.full(len(weights) + 1, -1, np.int32)
+        row[words] = np.arange(len(words))
+        to_latent = np.frombuffer(tables[nr], np.float32).reshape(len(words), -1)
+        vectors = np.array([to_latent[row[items[i]]].sum(axis=0) for i in part], np.float32)
+        spaces.append(LatentSpace(width, part, row, to_latent, _unit(vectors)))
+    return spaces
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -199,43 +244,75 @@ def _leaks(texts: pa.Array, index: LeakIndex) -> list[list[dict]]:
     numbers = _numbers(words, index.vocabulary)
     best: dict[tuple[int, int], dict] = {}
     starts = np.searchsorted(words.text, np.arange(len(texts) + 1))
-    for width in np.unique(index.width).tolist():
-        items = np.flatnonzero(index.width == width)
-        for text, at, item in _candidates(words, numbers, index, width, items):
-            first = max(0, at - width // 4)
-            passage = numbers[starts[text] + first : min(starts[text + 1], starts[text] + at + width + width // 4)]
-            share = _common_share(index.words[item], passage)
-            if share < MIN_ITEM_SHARE or share <= best.get((text, item), {"item_share": 0})["item_share"]:
-                continue
-            answer = _common_share(index.answers[item], passage)
-            if answer >= MIN_ANSWER_SHARE:
-                best[text, item] = {
-                    "item_id": index.ids[item], "item_share": share, "answer_share": answer,
-                    "first_word": first, "last_word": first + len(passage) - 1,
-                }
+    reworded = (_candidates(words, numbers, index, space) for space in index.spaces)
+    for text, at, stop, item in chain(_copies(words, numbers, index), chain.from_iterable(reworded)):
+        known = best.get((text, item), {"item_share": 0})["item_share"]
+        if known == 1:
+            continue
+        margin = _width(index.words[item]) // 4
+        first = max(0, at - margin)
+        passage = numbers[starts[text] + first : min(starts[text + 1], starts[text] + stop + margin)]
+        share = _common_share(index.words[item], passage)
+        if share < MIN_ITEM_SHARE or share <= known:
+            continue
+        answer = _common_share(index.answers[item], passage)
+        if answer >= MIN_ANSWER_SHARE:
+            best[text, item] = {
+                "item_id": index.ids[item], "item_share": share, "answer_share": answer,
+                "first_word": first, "last_word": first + len(passage) - 1,
+            }
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     for (text, _), leak in sorted(best.items()):
         found[text].append(leak)
     return found
 
 
-def _candidates(words: Words, numbers: np.ndarray, index: LeakIndex, width: int, items: np.ndarray) -> list[tuple[int, int, int]]:
-    """Text, first word and item wherever a window of ``width`` words is near an item."""
-    known = np.flatnonzero(numbers >= 0)
-    if not len(known):
+def _copies(words: Words, numbers: np.ndarray, index: LeakIndex) -> list[tuple[int, int, int, int]]:
+    """Text, first word, end and item wherever a text holds an item word for word."""
+    # Signs between words don't count, as they don't in items.
+    filled = np.flatnonzero(pc.greater(pc.binary_length(words.forms), 0).to_numpy(zero_copy_only=False)[words.form])
+    own, text, anchors = numbers[filled], words.text[filled], index.anchors
+    place = np.flatnonzero(anchors.count[own])
+    if not len(place):
+        return []
+    count = anchors.count[own[place]]
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    item = anchors.items[np.repeat(anchors.first[own[place]], count) + nth]
+    sizes = np.array([len(w) for w in index.words])
+    begins, flat = np.cumsum(sizes) - sizes, np.concatenate(index.words)
+    start = np.repeat(place, count) - anchors.at[item]
+    inside = (start >= 0) & (start + sizes[item] <= len(own))
+    start, item = start[inside], item[inside]
+    whole = text[start] == text[start + sizes[item] - 1]
+    start, item = start[whole], item[whole]
+    # One word of every place at a time; few places are left after the first words.
+    for ahead in range(int(sizes.max())):
+        if not len(start):
+            return []
+        at = np.minimum(ahead, sizes[item] - 1)
+        same = own[start + at] == flat[begins[item] + at]
+        start, item = start[same], item[same]
+    first, last = words.at[filled[start]], words.at[filled[start + sizes[item] - 1]]
+    return list(zip(text[start].tolist(), first.tolist(), (last + 1).tolist(), item.tolist(), strict=True))
+
+
+def _candidates(words: Words, numbers: np.ndarray, index: LeakIndex, space: LatentSpace) -> list[tuple[int, int, int, int]]:
+    """Text, first word, end and item wherever a window is near an item of ``space``."""
+    rows, width = space.row[numbers], space.width
+    if not (rows >= 0).any():
         return []
     step = width // 4
-    # Windows start every quarter of their width.  Squared lengths, over all words and over those that items use:
+    # Windows start every quarter of their width.  Squared lengths, over all words and over those that the items use:
     first = np.flatnonzero(words.at % step == 0)
     text, at = words.text[first], words.at[first]
     squares = np.add.reduceat(np.where(numbers < 0, index.unknown_weight, index.weights[numbers]) ** 2, first)
-    familiar = np.add.reduceat(np.where(numbers < 0, 0, index.weights[numbers]) ** 2, first)
+    familiar = np.add.reduceat(np.where(rows < 0, 0, index.weights[numbers]) ** 2, first)
     lengths, shared = squares.copy(), familiar.copy()
     for ahead in range(1, 4):
         same = np.flatnonzero(text[ahead:] == text[:-ahead])
         lengths[same] += squares[same + ahead]
         shared[same] += familiar[same + ahead]
-    # A window near an item owes enough of its length to words that items use; only such windows are projected.
+    # A window near an item owes enough of its length to words that the items use; only such windows are projected.
     open_ = np.flatnonzero(shared >= lengths * MIN_COSINE**2)
     stops = np.append(first[1:], len(numbers))
     found, item = [], []
@@ -248,24 +325,24 @@ def _candidates(words: Words, numbers: np.ndarray, index: LeakIndex, width: int,
         used, place = np.unique(quarters[own], return_inverse=True)
         at_quarter = np.full(quarters.shape, len(used))
         at_quarter[own] = place
-        projected = _projections(numbers, first[used], stops[used], index.to_latent)[at_quarter].sum(axis=1)
-        near = projected @ index.vectors[items].T
+        projected = _projections(rows, first[used], stops[used], space.to_latent)[at_quarter].sum(axis=1)
+        near = projected @ space.vectors.T
         at_row, at_item = np.nonzero(near >= MIN_COSINE * np.sqrt(lengths[windows])[:, None])
         found.append(windows[at_row])
         item.append(at_item)
     if not found:
         return []
     found, item = np.concatenate(found), np.concatenate(item)
-    return list(zip(text[found].tolist(), at[found].tolist(), items[item].tolist(), strict=True))
+    return list(zip(text[found].tolist(), at[found].tolist(), (at[found] + width).tolist(), space.items[item].tolist(), strict=True))
 
 
-def _projections(numbers: np.ndarray, starts: np.ndarray, stops: np.ndarray, to_latent: np.ndarray) -> np.ndarray:
+def _projections(rows: np.ndarray, starts: np.ndarray, stops: np.ndarray, to_latent: np.ndarray) -> np.ndarray:
     """Latent vectors of the short word ranges from ``starts`` to ``stops``, and a zero vector after them."""
     out = np.zeros((len(starts) + 1, to_latent.shape[1]), np.float32)
     # One word of every range at a time: far faster in numpy than summing range by range.
     for ahead in range(int((stops - starts).max(initial=0))):
         inside = np.flatnonzero(starts + ahead < stops)
-        words = numbers[starts[inside] + ahead]
+        words = rows[starts[inside] + ahead]
         out[inside[words >= 0]] += to_latent[words[words >= 0]]
     return out
 

@@ -173,6 +173,29 @@ def test_reworded_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     assert {(r["doc_id"], r["item"]) for r in found} == {(i, i) for i in range(12)}
 
 
+def test_every_benchmark_item_copied_word_for_word_is_found(spark):
+    draw = random.Random(5)
+    rare = lambda n: " ".join("".join(draw.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+    # More items than a latent space holds, every other one of common words only.
+    items = [(made_up(1000 + i, 17 + i % 30), rare(17 + i % 30))[i % 2] for i in range(500)]
+    frame = table(spark, [f"{rare(i % 40)} ({text.replace(' ', ' - ', 2)}) {rare(30)}" for i, text in enumerate(items)])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    leaks = decontamination.find_leaks(frame, decontamination.build_index(frame, benchmark))
+    found = leaks.select("doc_id", F.explode("leaks").alias("leak")).where("leak.item_share = 1").select("doc_id", "leak.item_id")
+    assert {(i, i) for i in range(500)} <= {tuple(r) for r in found.collect()}
+
+
+def test_reworded_items_are_found_in_a_large_benchmark(spark):
+    draw = random.Random(6)
+    text = lambda n: ["".join(draw.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+    items = [text(30) for _ in range(500)]
+    frame = table(spark, [" ".join(text(i % 20) + w[:9] + text(1) + w[10:] + text(50)) for i, w in enumerate(items)])
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    leaks = decontamination.find_leaks(frame, decontamination.build_index(frame, benchmark))
+    found = leaks.select("doc_id", F.explode("leaks.item_id")).collect()
+    assert {tuple(r) for r in found} == {(i, i) for i in range(500)}
+
+
 def test_toxic_words_are_learned_from_marked_documents(spark):
     # "grumbled" words stand for insults here.
     texts = [made_up(i, 40) + (" grumble" + "sd"[i % 2] + " " + made_up(-i, 5) if i % 4 == 0 else "") for i in range(400)]
