@@ -1,17 +1,13 @@
 """License notices inside documents, with column functions only.
 
-Texts become five-word shingles, hashed.  Overlapping windows of four shingles
-get MinHash bands of one row each: a window and a notice that share a quarter
-of their shingles meet in one of 16 bands with a probability of 99 %, and each
-shingle lies in two windows.  A notice that bands retrieve for a document is
-then verified by how many of its own shingles the document holds exactly.
+Texts become five-word shingles, hashed.  A document holds a notice if it
+holds most of the notice's own shingles, wherever they stand and whatever
+surrounds them; every shingle of every document is looked up.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +15,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.text import let
 
 SHINGLE_WORDS = 5
-WINDOW_SHINGLES = 4
-BANDS = 16
 MIN_CONTAINMENT = 0.8
-SHINGLES = [f"shingle{i}" for i in range(WINDOW_SHINGLES)]
 # Shingles of all notices together that may be sent to every executor.
 MAX_NOTICE_SHINGLES = 20_000
 
@@ -44,32 +37,17 @@ def _words(text: Column) -> Column:
     return F.split(plain, " ")
 
 
-def _shingle(words: Column, at: int) -> Column:
-    """Hash of the shingle that starts at word ``at``; NULL where the words end before it does."""
-    return F.when(F.size(words) >= at + SHINGLE_WORDS, F.xxhash64(F.slice(words, at + 1, SHINGLE_WORDS)))
+def _shingles(text: Column, known: list[int] | None = None) -> Column:
+    """Place and hash of every shingle of a text, or of those whose hash is ``known``."""
 
+    def cut(words: Column) -> Column:
+        starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS))
+        key = lambda at: F.xxhash64(F.slice(words, at + 1, SHINGLE_WORDS))
+        if known is not None:
+            starts = F.filter(starts, lambda at: key(at).isin(known))
+        return F.transform(starts, lambda at: F.struct(at.alias("at"), key(at).alias("key")))
 
-def _windows(texts: DataFrame, step: int) -> DataFrame:
-    """``texts`` (``id``, ``text``) as one row for each window, every ``step`` words: shingles and bands."""
-    span = WINDOW_SHINGLES + SHINGLE_WORDS - 1
-
-    def cuts(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS, F.lit(step))
-        return F.when(F.size(words) >= SHINGLE_WORDS, F.transform(starts, lambda i: F.slice(words, i + 1, span)))
-
-    cut = texts.select("id", F.posexplode(let(_words(F.col("text")), cuts)).alias("nr", "cut"))
-    return cut.select("id", (F.col("nr") * step).alias("at"), *[_shingle(F.col("cut"), i).alias(s) for i, s in enumerate(SHINGLES)])
-
-
-def _bands() -> list[Column]:
-    """MinHash bands of a window: the shingle that comes first in each of 16 orders.
-
-    Exclusive-or with a constant orders hashes anew; the constants differ in
-    their leading bits.
-    """
-    shift = 64 - (BANDS - 1).bit_length()
-    masks = [(i << shift) - (1 << 64 if i << shift >> 63 else 0) for i in range(BANDS)]
-    return [F.least(*[F.col(s).bitwiseXOR(F.lit(mask)) for s in SHINGLES]) for mask in masks]
+    return let(_words(text), cut)
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -86,32 +64,20 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     named = dict(enumerate(NOTICES if notices is None else notices))
     templates = spark.createDataFrame([(i, text) for i, (_, text) in named.items()], "id int, text string")
     # Bounded by the notices, not by the documents.
-    rows = _windows(templates, 1).select("id", F.array(*SHINGLES).alias("shingles"), F.array(*_bands()).alias("bands")).collect()
-    bands = {(band, key, row["id"]) for row in rows for band, key in enumerate(row["bands"])}
-    shingles = {(s, row["id"]) for row in rows for s in row["shingles"] if s is not None}
+    rows = templates.select("id", F.explode(_shingles(F.col("text"))).alias("part")).select("id", "part.key").distinct().collect()
+    shingles = [(row["key"], row["id"]) for row in rows]
     if len(shingles) > MAX_NOTICE_SHINGLES:
         raise ValueError(f"{len(shingles)} shingles of notices; at most {MAX_NOTICE_SHINGLES} may be searched for at once")
     sizes = Counter(notice for _, notice in shingles)
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    # A band can only meet where a shingle is shared, so all other windows are passed over first.
-    known = sorted({s for s, _ in shingles})
-    windows = _windows(source, 2).where(reduce(or_, [F.col(s).isin(known) for s in SHINGLES]))
-    keys = [F.struct(F.lit(i).alias("band"), key.alias("key")) for i, key in enumerate(_bands())]
-    # Windows start every two shingles, so the first two give each shingle once.
-    own = [F.struct(F.lit(-1).alias("band"), F.col(s).alias("key")) for s in SHINGLES[:2]]
-    lookup = spark.createDataFrame([*bands, *[(-1, s, notice) for s, notice in shingles]], "band int, key bigint, notice int")
+    lookup = spark.createDataFrame(shingles, "key bigint, notice int")
     counted = (
-        windows.select("id", "at", F.explode(F.array(*keys, *own)).alias("part"))
-        .select("id", "at", "part.*")
-        .join(F.broadcast(lookup), ["band", "key"])
+        source.select("id", F.explode(_shingles(F.col("text"), sorted({s for s, _ in shingles}))).alias("part"))
+        .select("id", "part.*")
+        .join(F.broadcast(lookup), "key")
         .groupBy("id", "notice")
-        .agg(
-            F.max(F.col("band") >= 0).alias("retrieved"),
-            F.size(F.collect_set(F.when(F.col("band") < 0, F.col("key")))).alias("found"),
-            F.min("at").alias("first_word"),
-        )
-        .where("retrieved")
+        .agg(F.size(F.collect_set("key")).alias("found"), F.min("at").alias("first_word"))
     )
     held = spark.createDataFrame([(i, n, named[i][0]) for i, n in sizes.items()], "notice int, shingles int, license string")
     verified = counted.join(F.broadcast(held), "notice").withColumn("containment", F.col("found") / F.col("shingles"))

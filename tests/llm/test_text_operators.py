@@ -159,6 +159,12 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     assert found == {(i, licenses.NOTICES[i % len(licenses.NOTICES)][0]) for i in range(40)}
 
 
+def test_short_license_notices_are_found_in_any_surroundings(spark):
+    texts = [f"{made_up(i, 3 + i % 7)} x{i} Released under the MIT License. y{i} {made_up(-i, 9)}" for i in range(3000)]
+    found = licenses.find_licenses(table(spark, texts)).select("id", "license", "containment", "first_word").collect()
+    assert {tuple(r) for r in found} == {(i, "MIT", 1.0, 4 + i % 7) for i in range(3000)}
+
+
 def test_reworded_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     draw = random.Random(11)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(5))
