@@ -1,8 +1,10 @@
 """License notices inside documents, with column functions only.
 
 Texts become five-word shingles, hashed.  A document holds a notice if it
-holds most of the notice's own shingles, wherever they stand and whatever
-surrounds them; every shingle of every document is looked up.
+holds most of the notice's own shingles in one place, wherever that is and
+whatever surrounds it; every shingle of every document is looked up.  Licenses of one
+family share most of their wording, so a notice whose shingles all belong to
+another license's notice that the document holds more of doesn't count.
 """
 
 from __future__ import annotations
@@ -12,25 +14,16 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.notices import NOTICES
 from lotwise.llm.text import let
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+# Words that a document may add to a notice or leave out in one go.
+MAX_SHIFT = 16
 # Shingles of all notices together that may be sent to every executor.
 MAX_NOTICE_SHINGLES = 20_000
 
-# Identifier and wording of common notices.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "either version 3 of the License, or (at your option) any later version"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-]
-
 
 def _words(text: Column) -> Column:
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
@@ -64,25 +57,47 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     named = dict(enumerate(NOTICES if notices is None else notices))
     templates = spark.createDataFrame([(i, text) for i, (_, text) in named.items()], "id int, text string")
     # Bounded by the notices, not by the documents.
-    rows = templates.select("id", F.explode(_shingles(F.col("text"))).alias("part")).select("id", "part.key").distinct().collect()
-    shingles = [(row["key"], row["id"]) for row in rows]
+    rows = templates.select("id", F.explode(_shingles(F.col("text"))).alias("part")).select("id", "part.*").collect()
+    shingles = {(row["key"], row["id"]) for row in rows}
     if len(shingles) > MAX_NOTICE_SHINGLES:
         raise ValueError(f"{len(shingles)} shingles of notices; at most {MAX_NOTICE_SHINGLES} may be searched for at once")
     sizes = Counter(notice for _, notice in shingles)
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    lookup = spark.createDataFrame(shingles, "key bigint, notice int")
+    lookup = spark.createDataFrame([(r["key"], r["id"], r["at"]) for r in rows], "key bigint, notice int, place int")
+    # Shingles of one notice lie as far apart as in its wording, give or take a shift.  Stretches overlap by half,
+    # so one of them holds all that belongs together.
+    begin = F.col("at") - F.col("place")
+    stretches = F.array(*[F.floor((begin + half) / (2 * MAX_SHIFT)) * 2 + F.lit(half // MAX_SHIFT) for half in (0, MAX_SHIFT)])
     counted = (
         source.select("id", F.explode(_shingles(F.col("text"), sorted({s for s, _ in shingles}))).alias("part"))
         .select("id", "part.*")
         .join(F.broadcast(lookup), "key")
-        .groupBy("id", "notice")
-        .agg(F.size(F.collect_set("key")).alias("found"), F.min("at").alias("first_word"))
+        .select("id", "notice", "key", "at", F.explode(stretches).alias("stretch"))
+        .groupBy("id", "notice", "stretch")
+        .agg(F.collect_set("key").alias("found"), F.min("at").alias("first_word"))
     )
     held = spark.createDataFrame([(i, n, named[i][0]) for i, n in sizes.items()], "notice int, shingles int, license string")
-    verified = counted.join(F.broadcast(held), "notice").withColumn("containment", F.col("found") / F.col("shingles"))
+    verified = counted.join(F.broadcast(held), "notice").withColumn("containment", F.size("found") / F.col("shingles"))
+
+    def variant(one: Column, other: Column) -> Column:
+        """Whether ``one`` was found only because ``other``, of another license, is worded alike."""
+        rank = lambda notice: F.struct(F.size(notice["found"]), notice["containment"])
+        within = F.size(F.array_except(one["found"], other["found"])) == 0
+        return (one["license"] != other["license"]) & within & (rank(other) > rank(one))
+
+    best = F.max_by(F.struct("license", "containment", "found"), "containment").alias("best")
+    # One for each notice at most, however often a document repeats it.
+    of_document = F.collect_list(F.struct("best.*", "first_word")).alias("all")
+    own = F.filter("all", lambda one: ~F.exists("all", lambda other: variant(one, other)))
     return (
         verified.where(F.col("containment") >= MIN_CONTAINMENT)
+        .groupBy("id", "notice")
+        .agg(best, F.min("first_word").alias("first_word"))
+        .groupBy("id")
+        .agg(of_document)
+        .select("id", F.explode(own).alias("notice"))
+        .select("id", "notice.*")
         .groupBy("id", "license")
         .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     )

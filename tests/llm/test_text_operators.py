@@ -165,6 +165,34 @@ def test_short_license_notices_are_found_in_any_surroundings(spark):
     assert {tuple(r) for r in found} == {(i, "MIT", 1.0, 4 + i % 7) for i in range(3000)}
 
 
+def test_every_notice_tells_its_own_license_only(spark):
+    found = licenses.find_licenses(table(spark, [f"{made_up(i, 9)} x {text} y" for i, (_, text) in enumerate(licenses.NOTICES)]))
+    assert {(r["id"], r["license"]) for r in found.collect()} == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)}
+
+
+def test_notices_as_files_carry_them(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    gpl, lesser = gnu.format("General Public License", 2), gnu.format("Lesser General Public License", "2.1")
+    texts = {
+        gpl: {"GPL-2.0-or-later"},
+        lesser: {"LGPL-2.1-or-later"},
+        gnu.format("Lesser General Public License", 3): {"LGPL-3.0-or-later"},
+        gnu.format("Affero General Public License", 3): {"AGPL-3.0-or-later"},
+        gpl + "\n" + lesser: {"GPL-2.0-or-later", "LGPL-2.1-or-later"},
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": {"MPL-2.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "Licensed under CC BY-SA 3.0.": {"CC-BY-SA-3.0"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+        "The license of this work and the terms of its public use are open.": set(),
+    }
+    found = {(r["id"], r["license"]) for r in licenses.find_licenses(table(spark, list(texts))).collect()}
+    assert found == {(i, name) for i, names in enumerate(texts.values()) for name in names}
+
+
 def test_reworded_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     draw = random.Random(11)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(5))
