@@ -34,8 +34,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
-    index = decontamination.build_index(docs, table(spark, sf_dir, "benchmark"))
-    return decontamination.find_leaks(docs, index).where(F.size("leaks") == 0).drop("leaks")
+    kept = None
+    for part in decontamination.benchmark_parts(table(spark, sf_dir, "benchmark")):
+        # Written between parts, so that a task holds one index at a time.
+        left = docs if kept is None else written(kept, "benchmark-part")
+        kept = decontamination.find_leaks(left, decontamination.build_index(docs, part)).where(F.size("leaks") == 0).drop("leaks")
+    return kept
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from lotwise.llm.crf import Words, words_of
 from lotwise.llm.text import text_slices
 
-# Benchmark text, in bytes, that one index may hold; it is sent to every executor.
-MAX_BENCHMARK_BYTES = 4 << 20
-# Items of fewer words are too common to tell a leak and are not searched for.
-MIN_ITEM_WORDS = 5
+# Benchmark text, in bytes, that one index is meant to hold; it is sent to every executor.
+PART_BYTES = 1 << 20
+# Items of fewer words say too little once reworded; they are sought word for word.
+MIN_REWORDED_WORDS = 5
 # Items that share a latent space, and numbers that its table of words may hold; long items share it with fewer.
 SPACE_ITEMS, SPACE_NUMBERS = 150, 4 << 20
 MIN_COSINE = 0.5
@@ -76,6 +76,7 @@ class LeakIndex:
     """Benchmark items as word numbers, with what finds their copies and reworded forms."""
 
     ids: list
+    whole_ids: bool
     words: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: pa.Array
@@ -85,29 +86,35 @@ class LeakIndex:
     spaces: list[LatentSpace]
 
 
+def benchmark_parts(benchmark: DataFrame, text_column: str = "text") -> list[DataFrame]:
+    """Cut a benchmark into parts of about ``PART_BYTES`` of text, each small enough for one index."""
+    size = benchmark.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    count = max(1, -(-size // PART_BYTES))
+    part = F.pmod(F.xxhash64(text_column), F.lit(count))
+    return [benchmark.where(part == i) for i in range(count)] if count > 1 else [benchmark]
+
+
 def build_index(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text",
     answer_column: str | None = None, doc_text_column: str = "text",
 ) -> LeakIndex:
     """Index the items of ``benchmark`` for a search over ``docs``.
 
-    Items with a NULL text or fewer than ``MIN_ITEM_WORDS`` words are left
-    out.  Word statistics cover all of ``docs``.
+    Items without any word are left out.  Word statistics cover all of
+    ``docs``.  Give a large benchmark in parts (``benchmark_parts``).
     """
-    size = benchmark.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"{size} bytes of benchmark text; index parts of at most {MAX_BENCHMARK_BYTES}")
     answer = F.col(answer_column) if answer_column else F.lit(None).cast("string")
     rows = benchmark.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), answer.alias("answer")).collect()
     words = words_of(pa.array([r["text"] for r in rows], pa.string()), LETTERS_AND_DIGITS)
     vocabulary = pc.unique(words.forms.filter(pc.greater(pc.binary_length(words.forms), 0)))
     of_items = _by_text(words, vocabulary, len(rows))
     answers = _by_text(words_of(pa.array([r["answer"] for r in rows], pa.string()), LETTERS_AND_DIGITS), vocabulary, len(rows))
-    kept = [i for i, w in enumerate(of_items) if len(w) >= MIN_ITEM_WORDS]
+    kept = [i for i, w in enumerate(of_items) if len(w)]
     items = [of_items[i] for i in kept]
     weights = _word_weights(docs.select(F.col(doc_text_column).alias("text")), vocabulary)
     return LeakIndex(
         [rows[i]["id"] for i in kept],
+        dict(benchmark.dtypes)[id_column] in ("tinyint", "smallint", "int", "bigint"),
         items,
         [answers[i] if len(answers[i]) else of_items[i][-ANSWER_WORDS:] for i in kept],
         vocabulary,
@@ -171,8 +178,9 @@ def _latent_spaces(spark: SparkSession, items: list[np.ndarray], weights: np.nda
     """Latent spaces of all items; each task decomposes the TF-IDF vectors of its own groups."""
     widths = np.array([_width(w) for w in items], int)
     groups = []
-    for width in np.unique(widths).tolist():
-        same = np.flatnonzero(widths == width)
+    long_enough = np.array([len(w) >= MIN_REWORDED_WORDS for w in items], bool)
+    for width in np.unique(widths[long_enough]).tolist():
+        same = np.flatnonzero(long_enough & (widths == width))
         size = max(1, min(SPACE_ITEMS, isqrt(SPACE_NUMBERS // width)))
         groups += [(width, part) for part in np.array_split(same, -(-len(same) // size))]
     if not groups:
@@ -218,7 +226,7 @@ def find_leaks(docs: DataFrame, index: LeakIndex, text_column: str = "text") ->
     ``leaks`` is replaced.
     """
     shared, kept = docs.sparkSession.sparkContext.broadcast(index), docs.drop("leaks")
-    whole = all(isinstance(i, int) for i in index.ids)
+    whole = index.whole_ids
     kind = "bigint" if whole else "string"
     added = docs.sparkSession.createDataFrame(
         [], f"leaks array<struct<item_id:{kind},item_share:double,answer_share:double,first_word:int,last_word:int>>"

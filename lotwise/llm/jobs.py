@@ -8,6 +8,7 @@ quality, toxic), as Parquet.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ def vocabulary_path(folder: str | None = None) -> str:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, one row for each document and item."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    index = decontamination.build_index(docs, table(spark, root, "benchmark"))
-    return decontamination.find_leaks(docs, index).select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    parts = decontamination.benchmark_parts(table(spark, root, "benchmark"))
+    found = [decontamination.find_leaks(docs, decontamination.build_index(docs, part)) for part in parts]
+    return reduce(DataFrame.unionByName, [f.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*") for f in found])
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:

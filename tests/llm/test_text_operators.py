@@ -9,7 +9,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.llm import byte_bpe, decontamination, exact_dedup, language, licenses, line_dedup, sharding, simhash, toxicity, warc
+import corpus_pipeline
+from lotwise.llm import byte_bpe, decontamination, exact_dedup, jobs, language, licenses, line_dedup, sharding, simhash, toxicity, warc
 from lotwise.session import work_folder
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -230,6 +231,18 @@ def test_reworded_items_are_found_in_a_large_benchmark(spark):
     assert {tuple(r) for r in found} == {(i, i) for i in range(500)}
 
 
+def test_benchmarks_in_parts_and_with_short_items(spark, scratch, monkeypatch):
+    items = [made_up(700 + i, 20) for i in range(12)] + ["Quokka!", "wombat - numbat dingo"]
+    texts = [f"{made_up(i, 9)} {text} {made_up(-i, 30)}" for i, text in enumerate(items)] + ["wombat dingo numbat", made_up(3, 50)]
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    monkeypatch.setattr(decontamination, "PART_BYTES", 600)
+    found = jobs.benchmark_leaks(spark, scratch).select("doc_id", "item_id").collect()
+    assert sorted(tuple(r) for r in found) == [(i, i) for i in range(14)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [14, 15]
+
+
 def test_toxic_words_are_learned_from_marked_documents(spark):
     # "grumbled" words stand for insults here.
     texts = [made_up(i, 40) + (" grumble" + "sd"[i % 2] + " " + made_up(-i, 5) if i % 4 == 0 else "") for i in range(400)]
