@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import byte_bpe, decontamination, exact_dedup, language, licenses, line_dedup, sharding, simhash, toxicity, warc
+from lotwise.llm import byte_bpe, decontamination, exact_dedup, language, licenses, line_dedup, personal_data, sharding, simhash, toxicity, warc
 from lotwise.llm.text import table
 from lotwise.session import work_folder
 
@@ -123,3 +123,18 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: strict finds counted by kind, and where all finds are."""
+    found = personal_data.find_personal_data(table(spark, root, "documents"))
+    strict = F.filter("spans", lambda span: span["strict"])
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
+    return found.select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.described(strict), 256).alias("base_sha256"),
+        personal_data.described(F.col("spans")).alias("spans"),
+    )
