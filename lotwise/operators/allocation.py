@@ -29,10 +29,16 @@ many tasks.
 
 **Linked pools** (pools of one region sharing a scancode) interact through
 their shared counters in demand order, which is inherently sequential.
-Each connected component runs the rule in one pandas task.  Demands whose
-pool already asked for more than the component could ever hold are short
-outright without visiting the task, so a task holds at most as many
-demands as the component has stock units.
+Each connected component runs the rule in one pandas task, but only for the
+demands that can still change a counter.  Once a pool has asked for more than
+all finite stock of its component, its lots up to the first unlimited one are
+empty for good: later demands draw from that lot in full, or are short in
+full, and are settled by a join.  A task so holds at most as many demands as
+the component has units of finite stock and pools.
+
+What the demands of a pool need to know of it (its last lot, supply,
+component) is one row per pool, attached once by a join that salts a
+best-selling pool; no other step joins on the pool.
 """
 
 from __future__ import annotations
@@ -48,6 +54,7 @@ from pyspark.sql import types as T
 from lotwise.config import CANDIDATE_COLUMNS
 from lotwise.operators import sequential
 from lotwise.operators.components import connected_components
+from lotwise.operators.joins import join_dimension
 from lotwise.operators.running import running_aggregate
 from lotwise.session import pin
 
@@ -145,13 +152,11 @@ def _lot_intervals(lots: DataFrame, chunked: bool) -> DataFrame:
 
 
 def _pool_summary(intervals: DataFrame) -> DataFrame:
-    """Per pool: finite supply before any unbounded lot, whether one exists,
-    and the pool's last lot (highest lot_seq, whatever its stock)."""
+    """Per pool: finite supply before any unbounded lot, and whether one exists."""
     reachable = ~F.col("blocked")
     return intervals.groupBy(*POOL).agg(
         F.coalesce(F.max(F.when(reachable, F.col("s_hi"))), F.lit(0)).alias("supply"),
         (F.max(F.when(reachable, F.col("unl"))) > 0).alias("unbounded"),
-        F.max(F.struct("lot_seq", "scancode", "mrp")).alias("last_lot"),
     )
 
 
@@ -165,7 +170,7 @@ def _overlaps(dem: DataFrame, lots: DataFrame, chunked: bool) -> DataFrame:
     """Nonzero (demand, lot) allocations of independent pools, found by two
     as-of lookups: the lot holding each demand's start, and the demand
     holding each lot's start."""
-    lot_struct = F.struct("s_lo", "lot_seq", "s_hi", "unl")
+    lot_struct = F.struct("s_lo", "lot_seq", "s_hi", "unl", "scancode", "mrp")
     dem_struct = F.struct("d_lo", "order_id", "sku", "d_hi")
     events = dem.select(
         *POOL, F.col("d_lo").alias("pos"), F.lit(None).cast(lot_struct_type()).alias("lot"), dem_struct.alias("dem")
@@ -195,7 +200,7 @@ def _overlaps(dem: DataFrame, lots: DataFrame, chunked: bool) -> DataFrame:
         *POOL,
         F.col("d.order_id").alias("order_id"),
         F.col("d.sku").alias("sku"),
-        F.col("l.lot_seq").alias("lot_seq"),
+        *[F.col(f"l.{c}").alias(c) for c in sequential.LOT_COLUMNS],
         amount.alias("alloc_qty"),
     ).where(F.col("alloc_qty") > 0)
 
@@ -203,7 +208,8 @@ def _overlaps(dem: DataFrame, lots: DataFrame, chunked: bool) -> DataFrame:
 def lot_struct_type() -> T.StructType:
     return T.StructType(
         [T.StructField("s_lo", T.LongType()), T.StructField("lot_seq", T.LongType()),
-         T.StructField("s_hi", T.LongType()), T.StructField("unl", T.IntegerType())]
+         T.StructField("s_hi", T.LongType()), T.StructField("unl", T.IntegerType()),
+         T.StructField("scancode", T.StringType()), T.StructField("mrp", T.DoubleType())]
     )
 
 
@@ -224,6 +230,8 @@ _SIM_SCHEMA = T.StructType(
         T.StructField("order_id", T.StringType()),
         T.StructField("sku", T.StringType()),
         T.StructField("lot_seq", T.LongType()),
+        T.StructField("scancode", T.StringType()),
+        T.StructField("mrp", T.DoubleType()),
         T.StructField("alloc_qty", T.LongType()),
         T.StructField("short_qty", T.LongType()),
     ]
@@ -231,33 +239,30 @@ _SIM_SCHEMA = T.StructType(
 
 
 def _component_capacity(lots: DataFrame) -> DataFrame:
-    """Most stock units a component could ever hand out: each counter at the
-    largest stock any of its rows holds (NULL stock makes it unbounded)."""
+    """Most units a component's finite stock could ever hand out: each counter
+    at the largest stock any of its rows holds, NULL stock left out."""
     counter = F.coalesce(F.col("scancode"), F.concat(F.lit("#lot:"), F.col("lot_seq").cast("string")))
     per_counter = lots.groupBy("region", "component", counter.alias("_counter")).agg(
-        F.max(F.greatest(F.col("stock"), F.lit(0))).alias("_cap"),
-        F.max(F.col("stock").isNull().cast("int")).alias("_unl"),
-    )
-    return per_counter.groupBy("region", "component").agg(
-        F.sum("_cap").alias("capacity"), (F.max("_unl") > 0).alias("unbounded_cap")
+        F.max(F.greatest(F.col("stock"), F.lit(0))).alias("_cap")
     )
+    return per_counter.groupBy("region", "component").agg(F.sum("_cap").alias("capacity"))
 
 
 def _allocate_linked(dem: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Allocations and shortfalls of linked components.
 
-    ``dem`` carries each positive demand's ``d_lo`` within its own pool.
-    Returns (positive allocations, shortfalls per demand).
+    ``dem`` carries each positive demand's ``d_lo`` within its own pool, the
+    component's ``capacity`` and the pool's ``last_lot``.  Returns (positive
+    allocations, shortfalls per demand), both with their lot.
     """
-    cap = _component_capacity(lots)
-    dem = dem.join(cap, ["region", "component"], "left")
-    reachable = F.col("unbounded_cap") | (F.col("d_lo") < F.col("capacity"))
-    to_run = dem.where(reachable).select("region", "component", "stock_sku", "order_id", "sku", "qty")
-    short_outright = dem.where(~reachable).select(*POOL, "order_id", "sku", F.col("qty").alias("short_qty"))
+    keys = [*POOL, "order_id", "sku"]
+    # The first demand beyond the capacity still runs: it shows where the rest of its pool ends up.
+    undecided = F.col("d_lo") <= F.col("capacity")
+    to_run = dem.where(undecided).select("region", "component", "stock_sku", "order_id", "sku", "qty")
     # Fresh names on the lot side: both sides derive from the component table.
     lot_side = lots.select(
         F.col("region").alias("_region"), F.col("component").alias("_component"),
-        "stock_sku", "lot_seq", "scancode", "stock",
+        "stock_sku", *sequential.LOT_COLUMNS, "stock",
     )
     ran = (
         to_run.groupBy("region", "component")
@@ -265,9 +270,20 @@ def _allocate_linked(dem: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFr
         .applyInPandas(sequential.run_component, _SIM_SCHEMA)
     )
     ran = pin(ran)
-    allocs = ran.where(F.col("alloc_qty") > 0).select(*POOL, "order_id", "sku", "lot_seq", "alloc_qty")
-    shorts = ran.where(F.col("short_qty") > 0).select(*POOL, "order_id", "sku", "short_qty")
-    return allocs, shorts.unionByName(short_outright)
+    last = ran.where("order_id is null").select(*POOL, F.struct(*sequential.LOT_COLUMNS).alias("_rest"))
+    rest = dem.where(~undecided).select(*keys, "qty", "last_lot")
+    rest = join_dimension(rest, last, POOL, salt_by=["order_id", "sku"])
+    served = F.col("_rest.lot_seq").isNotNull()
+
+    def settled(rows: DataFrame, lot: str, amount: str) -> DataFrame:
+        return rows.select(*keys, *[F.col(f"{lot}.{c}").alias(c) for c in sequential.LOT_COLUMNS], F.col("qty").alias(amount))
+
+    allocs = ran.where(F.col("alloc_qty") > 0).select(*keys, *sequential.LOT_COLUMNS, "alloc_qty")
+    shorts = ran.where(F.col("short_qty") > 0).select(*keys, *sequential.LOT_COLUMNS, "short_qty")
+    return (
+        allocs.unionByName(settled(rest.where(served), "_rest", "alloc_qty")),
+        shorts.unionByName(settled(rest.where(~served), "last_lot", "short_qty")),
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -306,58 +322,47 @@ class Allocation:
         )
         return int(sizes or 0)
 
+    def _pools(self, lots: DataFrame, intervals: DataFrame) -> DataFrame:
+        """One row per pool with lots: its last lot, and either the supply of
+        an independent pool or the capacity of a linked pool's component."""
+        last_lot = lots.groupBy(*POOL, "component", "pools").agg(F.max(F.struct(*sequential.LOT_COLUMNS)).alias("last_lot"))
+        capacity = _component_capacity(lots.where(F.col("pools") > 1))
+        return last_lot.join(_pool_summary(intervals), list(POOL), "left").join(capacity, ["region", "component"], "left")
+
     def _solve(self) -> None:
         comp = self.components.select(*POOL, "component", "pools")
-        lots = self.lots.join(comp, list(POOL), "left")
-        pools_with_lots = self.lots.select(*POOL).distinct()
+        lots = join_dimension(self.lots, comp, POOL, salt_by=["lot_seq"])
         positive = self.demand.where(F.col("qty") > 0).select(*POOL, "order_id", "sku", "qty")
-        with_lots = positive.join(pools_with_lots, list(POOL), "left_semi")
-        self.lotless = positive.join(pools_with_lots, list(POOL), "left_anti").select(
-            *POOL, "order_id", "sku", F.lit(None).cast("bigint").alias("lot_seq"), F.col("qty").alias("alloc_qty")
-        )
 
         # Pools that fit one task use plain windows; a larger one (a
         # best-selling product) switches every running pass to range chunks.
         chunked = self._largest_pool(positive) > self.max_task_rows
         self.chunked = chunked
+        intervals = pin(_lot_intervals(lots.where(F.col("pools") == 1), chunked))
+        placed = join_dimension(positive, pin(self._pools(lots, intervals)), POOL, salt_by=["order_id", "sku"])
+        self.lotless = placed.where(F.col("last_lot").isNull()).select(
+            *POOL, "order_id", "sku", F.lit(None).cast("bigint").alias("lot_seq"), F.col("qty").alias("alloc_qty")
+        )
         # Three branches (set-wise, linked, shortages) read these intervals;
         # they are kept once (the demand beneath is already checkpointed).
-        dem = pin(_demand_intervals(with_lots, chunked).join(comp, list(POOL), "left"))
-        linked = F.coalesce(F.col("pools"), F.lit(1)) > 1
+        dem = pin(_demand_intervals(placed.where(F.col("last_lot").isNotNull()), chunked))
         has_linked = self.components.where(F.col("pools") > 1).limit(1).count() > 0
 
-        solo_lots = lots.where(~F.coalesce(F.col("pools") > 1, F.lit(False))).drop("component", "pools")
-        intervals = _lot_intervals(solo_lots, chunked)
-        summary = _pool_summary(intervals)
         event_lots = intervals.where(~F.col("blocked") & ((F.col("len") > 0) | (F.col("unl") == 1)))
-        solo_dem = dem.where(~linked).drop("component", "pools")
-        solo_alloc = _overlaps(solo_dem, event_lots, chunked)
-        with_summary = solo_dem.join(summary.drop("last_lot"), list(POOL), "left")
-        solo_short = with_summary.where(~F.col("unbounded")).select(
+        solo = dem.where(F.col("pools") == 1)
+        self.allocations = _overlaps(solo, event_lots, chunked)
+        shorts = solo.where(~F.col("unbounded")).select(
             *POOL,
             "order_id",
             "sku",
+            *[F.col(f"last_lot.{c}").alias(c) for c in sequential.LOT_COLUMNS],
             (F.col("d_hi") - F.greatest(F.col("d_lo"), F.col("supply"))).alias("short_qty"),
         ).where(F.col("short_qty") > 0)
-
         if has_linked:
-            linked_alloc, linked_short = _allocate_linked(dem.where(linked), lots.where(F.col("pools") > 1))
-            self.allocations = solo_alloc.unionByName(linked_alloc)
-        else:
-            linked_short = None
-            self.allocations = solo_alloc
-        last_lots = self.lots.groupBy(*POOL).agg(F.max(F.struct("lot_seq", "scancode", "mrp")).alias("last_lot"))
-        shorts = solo_short if linked_short is None else solo_short.unionByName(linked_short).repartition(*POOL)
-        shorts = shorts.join(last_lots, list(POOL), "left")
-        self.shortages = shorts.select(
-            *POOL,
-            "order_id",
-            "sku",
-            F.col("last_lot.lot_seq").alias("lot_seq"),
-            F.col("last_lot.scancode").alias("scancode"),
-            F.col("last_lot.mrp").alias("mrp"),
-            (-F.col("short_qty")).alias("alloc_qty"),
-        )
+            linked_alloc, linked_short = _allocate_linked(dem.where(F.col("pools") > 1), lots.where(F.col("pools") > 1))
+            self.allocations = self.allocations.unionByName(linked_alloc)
+            shorts = shorts.unionByName(linked_short)
+        self.shortages = shorts.withColumn("alloc_qty", -F.col("short_qty")).drop("short_qty")
 
 
 def join_candidate_lots(demand: DataFrame, stock: DataFrame) -> DataFrame:
@@ -365,7 +370,7 @@ def join_candidate_lots(demand: DataFrame, stock: DataFrame) -> DataFrame:
     stock_sku never matches).  A best-selling pool is salted across tasks."""
     dem = routed_demand(demand).select("region", "order_id", "sku", "qty", "stock_sku")
     lots = lots_of(stock)
-    joined = dem.join(lots, list(POOL), "left")
+    joined = join_dimension(dem, lots, POOL, salt_by=["order_id", "sku"])
     return joined.select("region", "order_id", "sku", "qty", "stock_sku", "lot_seq", "scancode", "mrp", "stock")
 
 
@@ -395,11 +400,10 @@ def allocation_lines(demand: DataFrame, stock: DataFrame, allocation: Allocation
     """Nonzero allocation rows and shortage rows, before pricing.
 
     Columns: region, order_id, sku, stock_sku, lot_seq, scancode, mrp,
-    alloc_qty, shortage.  Lot attributes come from the stock rows.
+    alloc_qty, shortage.
     """
     alloc = allocation or Allocation(demand, stock)
-    lot_attrs = lots_of(stock).select("region", "stock_sku", "lot_seq", "scancode", "mrp")
-    filled = alloc.allocations.join(lot_attrs, ["region", "stock_sku", "lot_seq"], "left").select(
+    filled = alloc.allocations.select(
         *POOL, "order_id", "sku", "lot_seq", "scancode", "mrp", "alloc_qty", F.lit(False).alias("shortage")
     )
     lotless = alloc.lotless.select(

@@ -3,9 +3,8 @@
 
 Every function maps DataFrames to a DataFrame and adds no action of its own,
 except where a join measures its dimension before choosing to broadcast it.
-Joins on ``order_id`` follow one another, so Spark keeps the shipments hash
-partitioned by order across the state join, the amount join and the final
-grouping.
+Shipments are shuffled for the ledger and for their grouping by order and SKU;
+everything else is attached to the grouped demand.
 """
 
 from __future__ import annotations
@@ -206,6 +205,52 @@ def consolidate_demand(shipments: DataFrame, billed: DataFrame, products: DataFr
     )
 
 
+def listing_units(products: DataFrame) -> DataFrame:
+    """Per listing SKU: stock units for one unit sold, over all its listings
+    (``pack_units``), and the first pack size and warehouse SKU given."""
+    return products.where(F.col("sku").isNotNull()).groupBy("sku").agg(
+        F.sum("moq").alias("pack_units"),
+        first_non_null("moq", ["seq"]).alias("moq"),
+        first_non_null("stock_sku", ["seq"]).alias("stock_sku"),
+    )
+
+
+def billable_amounts(order_lines: DataFrame) -> DataFrame:
+    """Per (order, SKU): the number of billable order lines and the first one's net amount."""
+    return net_amount(order_lines).groupBy("order_id", "sku").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.struct("seq", "net_amt")).getField("net_amt").alias("net_amt")
+    )
+
+
+def enriched_demand(
+    unbilled: DataFrame,
+    products: DataFrame,
+    b2c: DataFrame,
+    b2b: DataFrame,
+    order_lines: DataFrame,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Demand of unbilled shipments, one row per (order_id, sku) and value of the ``by`` columns.
+
+    Each shipment counts once for every listing and billable order line of its
+    (order, SKU), as if joined with all of them; listings and lines are
+    summarised first, so no rows are multiplied and the shipments are grouped
+    before anything is attached.  Text columns take their first non-NULL
+    value in report order; account codes follow the first shipment's centre.
+    """
+    keys = [*by, "order_id", "sku"]
+    grouped = unbilled.where(F.col("order_id").isNotNull() & F.col("sku").isNotNull()).groupBy(*keys).agg(
+        F.sum("qty").alias("_sold"),
+        first_non_null("fc", ["seq"]).alias("fc"),
+        F.min(F.struct("seq", "fc")).getField("fc").alias("_first_fc"),
+    )
+    rows = grouped.join(billable_amounts(order_lines), ["order_id", "sku"], "left")
+    rows = join_dimension(rows, listing_units(products), ["sku"], "left", salt_by=["order_id"])
+    rows = assign_accounts(join_state(rows, order_states(b2c, b2b)), "_first_fc")
+    units = F.col("_sold") * F.col("pack_units") * F.coalesce("lines", F.lit(1))
+    return rows.withColumn("qty", F.coalesce(units, F.lit(0)).cast("bigint")).select(*by, *DEMAND_COLUMNS)
+
+
 def billing_demand(
     shipments: DataFrame,
     billed: DataFrame,
@@ -214,21 +259,9 @@ def billing_demand(
     b2b: DataFrame,
     order_lines: DataFrame,
 ) -> DataFrame:
-    """Unbilled, enriched demand: one row per (order_id, sku).
-
-    Each unbilled shipment row pairs with every listing and every billable
-    order line of its (order, SKU); codes come from each pair's centre and
-    state; the group sums stock units and keeps each other column's first
-    non-NULL value by (shipment seq, product seq, order line seq).
-    """
-    rows = join_products(project_columns(unbilled_shipments(shipments, billed)), products)
-    rows = rows.withColumn("qty", F.col("qty") * F.col("moq"))
-    rows = join_state(rows, order_states(b2c, b2b))
-    rows = join_order_amounts(rows, order_lines)
-    rows = assign_accounts(rows)
-    carry = [c for c in DEMAND_COLUMNS if c not in ("order_id", "sku", "qty")]
-    demand = consolidate(rows, carry, ["seq", "product_seq", "line_seq"])
-    return demand.select(*DEMAND_COLUMNS)
+    """Unbilled, enriched demand: one row per (order_id, sku)."""
+    unbilled = project_columns(unbilled_shipments(shipments, billed))
+    return enriched_demand(unbilled, products, b2c, b2b, order_lines)
 
 
 def route(demand: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pandas as pd
 
-RESULT_COLUMNS = ["region", "stock_sku", "order_id", "sku", "lot_seq", "alloc_qty", "short_qty"]
+LOT_COLUMNS = ["lot_seq", "scancode", "mrp"]
+RESULT_COLUMNS = ["region", "stock_sku", "order_id", "sku", *LOT_COLUMNS, "alloc_qty", "short_qty"]
 
 
 def _bytes_key(s: str) -> bytes:
@@ -23,44 +24,53 @@ def allocate_in_order(demands: pd.DataFrame, lots: pd.DataFrame) -> pd.DataFrame
     """Apply the allocation rule to one linked component, row by row.
 
     ``demands``: region, stock_sku, order_id, sku, qty.  ``lots``: stock_sku,
-    lot_seq, scancode, stock.  Demands are visited by (order_id, sku) in
+    lot_seq, scancode, mrp, stock.  Demands are visited by (order_id, sku) in
     binary (UTF-8) order, each over its pool's lots by lot_seq.  Returns
-    positive allocations (``short_qty`` 0) and one row per demand left short
-    (``alloc_qty`` 0, ``lot_seq`` NULL).
+
+    * positive allocations (``short_qty`` 0),
+    * one row per demand left short (``alloc_qty`` 0) on its pool's last lot,
+    * one row per pool without an order: the unlimited lot that serves the
+      pool's demand from now on, or no lot if that demand goes short.
     """
     out: list[tuple] = []
     if demands.empty:
         return pd.DataFrame(out, columns=RESULT_COLUMNS)
     lots = lots.sort_values("lot_seq", kind="stable")
     pool_lots: dict[str, list[tuple]] = {}
-    for pool, lot_seq, code, stock in zip(lots["stock_sku"], lots["lot_seq"], lots["scancode"], lots["stock"]):
+    for pool, lot_seq, code, mrp, stock in zip(lots["stock_sku"], lots["lot_seq"], lots["scancode"], lots["mrp"], lots["stock"]):
         key = ("lot", int(lot_seq)) if _missing(code) else ("code", code)
-        pool_lots.setdefault(pool, []).append((int(lot_seq), key, None if _missing(stock) else int(stock)))
+        lot = (int(lot_seq), None if _missing(code) else code, None if _missing(mrp) else float(mrp))
+        pool_lots.setdefault(pool, []).append((lot, key, None if _missing(stock) else int(stock)))
     rows = sorted(
         zip(demands["order_id"], demands["sku"], demands["region"], demands["stock_sku"], demands["qty"]),
         key=lambda r: (_bytes_key(r[0]), _bytes_key(r[1])),
     )
     counters: dict[tuple, int | None] = {}
+    no_lot = (None, None, None)
+    rest: dict[tuple, tuple] = {}
     for order_id, sku, region, pool, qty in rows:
         outstanding = int(qty)
-        for lot_seq, key, stock in pool_lots.get(pool, ()):
+        rest[region, pool] = no_lot
+        for lot, key, stock in pool_lots.get(pool, ()):
             if outstanding <= 0:
                 break
             if key not in counters:
                 counters[key] = stock
             counter = counters[key]
             if counter is None:
-                out.append((region, pool, order_id, sku, lot_seq, outstanding, 0))
+                out.append((region, pool, order_id, sku, *lot, outstanding, 0))
                 outstanding = 0
+                rest[region, pool] = lot
                 break
             if counter <= 0:
                 continue
             take = min(outstanding, counter)
             counters[key] = counter - take
             outstanding -= take
-            out.append((region, pool, order_id, sku, lot_seq, take, 0))
+            out.append((region, pool, order_id, sku, *lot, take, 0))
         if outstanding > 0:
-            out.append((region, pool, order_id, sku, None, 0, outstanding))
+            out.append((region, pool, order_id, sku, *pool_lots[pool][-1][0], 0, outstanding))
+    out += [(region, pool, None, None, *lot, 0, 0) for (region, pool), lot in rest.items()]
     return pd.DataFrame(out, columns=RESULT_COLUMNS)
 
 

@@ -254,12 +254,13 @@ def account_billing_totals(clean: DataFrame) -> DataFrame:
 def billing_stock_pressure(routed: DataFrame, stock: DataFrame) -> DataFrame:
     """Units demanded against units in stock per pool, before allocation.
 
+    Demand that belongs to no stock region is left out.
     Of a pool's lots with one scancode only the first counts towards
     ``stock_units``; negative stock counts as 0.  A counting lot without a
     stock figure is endless: it sets ``unlimited`` and the pool is never short.
     """
     pool = ["region", "stock_sku"]
-    demand = routed.where("qty > 0").groupBy(*pool).agg(F.sum("qty").alias("demand_units"))
+    demand = routed.where("region is not null and qty > 0").groupBy(*pool).agg(F.sum("qty").alias("demand_units"))
     own_code = F.when(F.col("scancode").isNull(), F.col("seq")).alias("uncoded")
     counters = stock.groupBy(*pool, "scancode", own_code).agg(
         F.count(F.lit(1)).alias("rows"), F.min(F.struct("seq", "stock")).alias("first")

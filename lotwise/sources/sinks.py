@@ -1,11 +1,12 @@
 """Outputs of the billing job and the stock snapshot.
 
 **Report.**  A run writes three datasets -- demand, clean lines (partitioned
-by region) and error lines -- with the report's source headers.  Each
-attempt writes into its own folder and only then appends a commit record;
-readers follow the newest committed attempt.  A run stopped part-way leaves
-an uncommitted folder that no reader sees, and a restart replaces every
-dataset as a whole, so readers never mix two attempts.
+by region) and error lines -- with the report's source headers, each in
+place of the previous run's.  A small status dataset beside them names the
+run and says whether all three are complete.  It turns incomplete before the
+first dataset is touched and complete after the last, so nobody reads a mix
+of two runs: after a stop, readers are told to wait until the job has run
+again, which replaces everything the stopped run left.
 
 **Stock snapshot.**  All regional stock is published as one table
 partitioned by region, replacing the previous snapshot as a whole.
@@ -13,17 +14,27 @@ partitioned by region, replacing the previous snapshot as a whole.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotwise.config import DEMAND_COLUMNS, LINE_COLUMNS, SOURCE_HEADERS
 
-DATASETS = ("demand", "clean", "errors")
-_COMMITS = "_commits"
-_ATTEMPTS = "attempts"
+STATUS = "status"
+STATUS_SCHEMA = "run string, complete boolean"
+# Column types of the report, for reading datasets back that may hold no rows.
+COLUMN_TYPES = {
+    "qty": T.LongType(), "moq": T.LongType(), "net_amt": T.DoubleType(), "mrp": T.DoubleType(), "alloc_qty": T.LongType(),
+    "gross_amt": T.DoubleType(), "discount": T.DoubleType(), "lot_seq": T.LongType(), "shortage": T.BooleanType(),
+}
+REPORT = {"demand": DEMAND_COLUMNS, "clean": LINE_COLUMNS, "errors": LINE_COLUMNS}
+
+
+class IncompleteReportError(RuntimeError):
+    """The last billing run stopped while it was writing its report."""
 
 
 def with_source_headers(df: DataFrame) -> DataFrame:
@@ -45,51 +56,49 @@ def write_dataset(df: DataFrame, path: str, partition_by: str | None = None) ->
     writer.parquet(path)
 
 
-def write_report(
-    spark: SparkSession,
-    out: str,
-    demand: DataFrame,
-    clean: DataFrame,
-    errors: DataFrame,
-    attempt: str | None = None,
-) -> str:
-    """Write one attempt of the report under ``out`` and commit it.
-
-    Returns the attempt id.  The commit record is appended only after all
-    three datasets are written.
-    """
-    attempt = attempt or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    base = f"{out}/{_ATTEMPTS}/{attempt}"
-    write_dataset(demand.select(*DEMAND_COLUMNS), f"{base}/demand")
-    write_dataset(clean.select(*LINE_COLUMNS), f"{base}/clean", partition_by="region")
-    write_dataset(errors.select(*LINE_COLUMNS), f"{base}/errors")
-    commit = spark.createDataFrame(
-        [(attempt, dt.datetime.now(dt.timezone.utc))], "attempt string, committed_at timestamp"
-    )
-    commit.coalesce(1).write.mode("append").parquet(f"{out}/{_COMMITS}")
-    return attempt
-
-
-def committed_attempt(spark: SparkSession, out: str) -> str | None:
-    """The newest committed attempt under ``out``, or None."""
+def set_status(spark: SparkSession, out: str, run: str, complete: bool) -> None:
+    """Record whether the report under ``out`` is complete, and whose it is."""
+    status = spark.createDataFrame([(run, complete)], STATUS_SCHEMA)
+    status.coalesce(1).write.mode("overwrite").parquet(f"{out}/{STATUS}")
+
+
+def report_run(spark: SparkSession, out: str) -> str | None:
+    """The run whose complete report lies under ``out``, or None."""
     try:
-        commits = spark.read.parquet(f"{out}/{_COMMITS}")
-    except Exception:
+        found = spark.read.schema(STATUS_SCHEMA).parquet(f"{out}/{STATUS}").where("complete").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    latest = commits.orderBy(F.col("committed_at").desc(), F.col("attempt").desc()).limit(1).collect()
-    return latest[0]["attempt"] if latest else None
-
-
-def read_committed(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """The three datasets of the newest committed attempt, canonical columns."""
-    attempt = committed_attempt(spark, out)
-    if attempt is None:
-        raise FileNotFoundError(f"no committed billing report under {out}")
-    base = f"{out}/{_ATTEMPTS}/{attempt}"
-    frames = {name: from_source_headers(spark.read.parquet(f"{base}/{name}")) for name in DATASETS}
-    frames["demand"] = frames["demand"].select(*DEMAND_COLUMNS)
-    frames["clean"] = frames["clean"].select(*LINE_COLUMNS)
-    frames["errors"] = frames["errors"].select(*LINE_COLUMNS)
+    return found[0]["run"] if found else None
+
+
+def write_report(spark: SparkSession, out: str, demand: DataFrame, clean: DataFrame, errors: DataFrame) -> str:
+    """Write the report under ``out`` in place of the previous one; returns the new run's id.
+
+    The frames must not read from ``out``.  Give them materialised, so that
+    the report is incomplete for the time of three writes only.
+    """
+    run = uuid.uuid4().hex
+    set_status(spark, out, run, complete=False)
+    for (name, columns), df in zip(REPORT.items(), (demand, clean, errors), strict=True):
+        write_dataset(df.select(*columns), f"{out}/{name}", partition_by="region" if name == "clean" else None)
+    set_status(spark, out, run, complete=True)
+    return run
+
+
+def read_report(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The report's three datasets with canonical column names.
+
+    Raises :class:`IncompleteReportError` when no run has completed since the
+    last one started writing.
+    """
+    if report_run(spark, out) is None:
+        raise IncompleteReportError(f"no complete billing report under {out}; run the job again")
+    frames = {}
+    for name, columns in REPORT.items():
+        schema = T.StructType([T.StructField(SOURCE_HEADERS[c], COLUMN_TYPES.get(c, T.StringType())) for c in columns])
+        frames[name] = from_source_headers(spark.read.schema(schema).parquet(f"{out}/{name}")).select(*columns)
     return frames
 
 

@@ -41,6 +41,12 @@ CASES = {
         [(1, "A", "S1", 1.0, 2), (2, "A", "S2", 1.0, None), (3, "A", "S3", 1.0, 50)],
         [("d1", "S1", 2), ("d1", "S2", 5), ("d2", None, 4), ("d3", None, 2)],
     ),
+    # Demand beyond all finite stock of linked pools: from the unlimited lot in one pool, short in the other.
+    "linked_beyond_stock": (
+        [("d1", "k", 20, "A"), ("d2", "k", 5, "A"), ("d3", "k", 6, "A"), ("e1", "k", 12, "B"), ("e2", "k", 4, "B")],
+        [(1, "A", "S1", 1.0, 2), (2, "A", "S2", 1.0, None), (3, "B", "S1", 1.0, 9)],
+        [("d1", "S1", 2), ("d1", "S2", 18), ("d2", "S2", 5), ("d3", "S2", 6), ("e1", "S1", -12), ("e2", "S1", -4)],
+    ),
 }
 
 

@@ -1,5 +1,5 @@
-"""Round trips through report files, a private database, the committed
-report writer and the stock snapshot."""
+"""Round trips through report files, a private database, the report writer
+and the stock snapshot."""
 
 import os
 import uuid
@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotwise.plans.billing import BillingRun
-from lotwise.plans.outputs import committed_lines, run_billing
+from lotwise.config import DEMAND_COLUMNS, LINE_COLUMNS
+from lotwise.plans.outputs import report_lines, run_billing
 from lotwise.sources import files, jdbc, sinks
-from lotwise.sources.tables import read_inputs, read_table
+from lotwise.sources.tables import read_table
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -81,18 +81,69 @@ def test_jdbc_replace_and_read_regions(spark, root):
         jdbc.read_regional_stock(spark, url, regions=("NOWHERE",), properties=DERBY)
 
 
-def test_report_ignores_stopped_attempt(spark, root, scratch):
-    run = BillingRun(read_inputs(spark, root))
-    # A stopped attempt: demand written, no lines, no commit.
-    sinks.write_dataset(run.demand, f"{scratch}/attempts/0-stopped/demand")
-    assert sinks.committed_attempt(spark, scratch) is None
+def _files(folder):
+    return sorted(os.path.relpath(os.path.join(at, f), folder) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet"))
+
+
+def _report_frames(spark, rows):
+    """Made-up demand and lines; the first of ``rows`` is an error, the others are clean."""
+    values = {"order_id": F.col("id").cast("string"), "sku": F.lit("k"), "region": F.when(F.col("id") % 2 == 0, "GUJARAT").otherwise("HARYANA")}
+    table = spark.range(rows)
+    make = lambda df, columns: df.select(*[values.get(c, F.lit(None)).cast(sinks.COLUMN_TYPES.get(c, T.StringType())).alias(c) for c in columns])
+    return make(table, DEMAND_COLUMNS), make(table.where("id > 0"), LINE_COLUMNS), make(table.where("id = 0"), LINE_COLUMNS)
+
+
+@pytest.mark.parametrize("stop_at", range(5))
+def test_report_recovers_from_a_stop_at_any_write(spark, scratch, monkeypatch, stop_at):
+    sinks.write_report(spark, scratch, *_report_frames(spark, 9))
+    writes = iter(range(5))
+
+    def stopping(write):
+        def run(*args, **kwargs):
+            if next(writes) == stop_at:
+                raise KeyboardInterrupt
+            write(*args, **kwargs)
+        return run
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "write_dataset", stopping(sinks.write_dataset))
+        patched.setattr(sinks, "set_status", stopping(sinks.set_status))
+        with pytest.raises(KeyboardInterrupt):
+            sinks.write_report(spark, scratch, *_report_frames(spark, 6))
+    if stop_at:
+        with pytest.raises(sinks.IncompleteReportError):
+            sinks.read_report(spark, scratch)
+    else:
+        assert sinks.read_report(spark, scratch)["demand"].count() == 9
+
+    sinks.write_report(spark, scratch, *_report_frames(spark, 4))
+    found = {name: sorted(r["order_id"] for r in df.collect()) for name, df in sinks.read_report(spark, scratch).items()}
+    assert found == {"demand": ["0", "1", "2", "3"], "clean": ["1", "2", "3"], "errors": ["0"]}
+
+
+def test_reports_replace_each_other(spark, scratch):
+    frames = [df.coalesce(1) for df in _report_frames(spark, 5)]
+    sinks.write_report(spark, scratch, *frames)
+    first = _files(scratch)
+    sinks.write_report(spark, scratch, *frames)
+    second = _files(scratch)
+    assert len(first) == len(second) == 5 and not set(first) & set(second)
+    assert {name for name in os.listdir(scratch)} == {"demand", "clean", "errors", "status"}
+
+
+def test_report_without_lines_reads_back(spark, scratch):
+    demand, clean, errors = _report_frames(spark, 3)
+    sinks.write_report(spark, scratch, demand, clean.where("false"), errors.where("false"))
+    back = sinks.read_report(spark, scratch)
+    assert [back[name].count() for name in ("demand", "clean", "errors")] == [3, 0, 0]
+    assert back["clean"].columns == list(LINE_COLUMNS)
+
+
+def test_billing_run_reads_back(spark, root, scratch):
+    assert sinks.report_run(spark, scratch) is None
     lines = run_billing(spark, root, scratch)
-    back = committed_lines(spark, scratch)
-    cols = ["order_id", "sku", "lot_seq", "shortage", "alloc_qty", "outcome"]
-    assert _rows(back, cols) == _rows(lines, cols)
-    run_billing(spark, root, scratch)
-    assert committed_lines(spark, scratch).count() == lines.count()
-    assert sinks.read_committed(spark, scratch)["demand"].count() == run.demand.count()
+    cols = ["order_id", "sku", "lot_seq", "shortage", "alloc_qty", "net_amt", "region", "outcome"]
+    assert _rows(report_lines(spark, scratch), cols) == _rows(lines, cols)
 
 
 def test_stock_snapshot_replaces_whole_table(spark, root, scratch):

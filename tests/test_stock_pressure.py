@@ -5,7 +5,7 @@ from lotwise.plans.reports import billing_stock_pressure
 
 def test_scancodes_count_once_and_missing_stock_is_endless(spark):
     routed = spark.createDataFrame(
-        [("P", "A", 5), ("P", "A", 4), ("P", "A", 0), ("P", "B", 3), ("P", None, 2), ("Q", "A", 1)],
+        [("P", "A", 5), ("P", "A", 4), ("P", "A", 0), ("P", "B", 3), ("P", None, 2), ("Q", "A", 1), (None, "A", 8), (None, None, 8)],
         "region string, stock_sku string, qty long",
     )
     stock = spark.createDataFrame(
