@@ -259,10 +259,10 @@ def _allocate_linked(dem: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFr
     # The first demand beyond the capacity still runs: it shows where the rest of its pool ends up.
     undecided = F.col("d_lo") <= F.col("capacity")
     to_run = dem.where(undecided).select("region", "component", "stock_sku", "order_id", "sku", "qty")
-    # Fresh names on the lot side: both sides derive from the component table.
+    # Fresh columns on the lot side: both sides may derive from one table.
     lot_side = lots.select(
         F.col("region").alias("_region"), F.col("component").alias("_component"),
-        "stock_sku", *sequential.LOT_COLUMNS, "stock",
+        *[F.col(c).alias(c) for c in ("stock_sku", *sequential.LOT_COLUMNS, "stock")],
     )
     ran = (
         to_run.groupBy("region", "component")
@@ -420,53 +420,3 @@ def allocation_lines(demand: DataFrame, stock: DataFrame, allocation: Allocation
 def union_lines(frames: Sequence[DataFrame]) -> DataFrame:
     """Union all frames by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-__all__ = [
-    "Allocation",
-    "allocate_fifo",
-    "allocate_stock",
-    "allocation_lines",
-    "join_candidate_lots",
-    "linked_pool_components",
-    "lots_of",
-    "shortage_rows",
-    "union_lines",
-]
-
-
-def allocate_stock(
-    demand: DataFrame,
-    stock: DataFrame,
-    *,
-    order_col: str = "order_id",
-    sku_col: str = "sku",
-    required_col: str = "qty",
-    available_col: str = "stock",
-    scancode_col: str = "scancode",
-    pool_cols: tuple[str, str] = POOL,
-    lot_order_col: str = "seq",
-) -> DataFrame:
-    """Allocation with the caller's column names.
-
-    ``demand`` holds one row per (order, SKU) with its pool columns and the
-    required quantity; ``stock`` holds lots with the same pool columns, the
-    available quantity, a scancode and a lot-order column.  Returns every
-    candidate row with ``alloc_qty`` plus shortage rows (``shortage`` true),
-    columns named as given.
-    """
-    region_col, pool_col = pool_cols
-    to_demand = {order_col: "order_id", sku_col: "sku", required_col: "qty", region_col: "region", pool_col: "stock_sku"}
-    to_stock = {available_col: "stock", scancode_col: "scancode", region_col: "region", pool_col: "stock_sku", lot_order_col: "seq"}
-    dem = demand.select(*[F.col(src).alias(dst) for src, dst in to_demand.items()])
-    lots = stock.select(
-        *[F.col(src).alias(dst) for src, dst in to_stock.items()],
-        *([F.col("mrp")] if "mrp" in stock.columns else [F.lit(None).cast("double").alias("mrp")]),
-    )
-    alloc = Allocation(dem, lots)
-    rows = allocate_fifo(dem, lots, alloc).withColumn("shortage", F.lit(False))
-    short = shortage_rows(dem, lots, alloc).withColumn("shortage", F.lit(True))
-    back = {v: k for k, v in {**to_demand, **to_stock}.items() if v != "seq"}
-    back["lot_seq"] = lot_order_col
-    out = rows.unionByName(short)
-    return out.select(*[F.col(c).alias(back.get(c, c)) for c in out.columns])

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from lotwise.config import AMOUNT_COLUMNS, CANDIDATE_COLUMNS, REGION_ORDER
 from lotwise.operators import allocation as alloc_ops
 from lotwise.operators import demand as dem_ops
-from lotwise.plans import reports
+from lotwise.plans import ledger, reports, stock_planning, taxes
 from lotwise.plans.billing import BillingRun
-from lotwise.session import materialize
+from lotwise.session import materialize, work_folder
 from lotwise.sources.tables import read_inputs, read_table
 
 
@@ -379,3 +379,47 @@ def order_report(spark: SparkSession, root: str) -> DataFrame:
     run = _run(spark, root)
     return reports.order_report(run.demand, run.lines)
 
+
+# ---------------------------------------------------------------------------
+# Ledger, taxes and stock planning
+
+
+def post_billed_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger that follows a billing run; the shipments added to it."""
+    return ledger.post_billed_shipments(_run(spark, root), work_folder(spark, "ledger"))
+
+
+def refunds_to_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds with the account their shipment belongs to, and whether it was billed."""
+    t = _inputs(spark, root)
+    return ledger.refunds_to_credit(t["b2c"], t["b2b"], t["shipments"], t["billed"])
+
+
+def misposted_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Unbilled shipments on the default account only because of stray spaces or letter case."""
+    t = _inputs(spark, root)
+    return ledger.misposted_accounts(t["shipments"], t["billed"], t["b2c"], t["b2b"])
+
+
+def shipments_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Unbilled shipment units per billing account and month."""
+    return ledger.shipments_by_account(_inputs(spark, root))
+
+
+def reconcile_tax_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Charged against invoiced amounts of every shipped item."""
+    t = _inputs(spark, root)
+    return taxes.reconcile_tax_invoices(t["order_lines"], t["b2c"], t["b2b"])
+
+
+def daily_stock_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Demand, allocated and short units per day and stock pool, stock running on from day to day."""
+    return stock_planning.daily_stock_replay(_inputs(spark, root))
+
+
+def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of surplus stock between regions that fill what their own stock could not."""
+    run = _run(spark, root)
+    return stock_planning.plan_transfers(
+        stock_planning.transfer_needs(run.allocation), stock_planning.transfer_surplus(run.inputs["stock"], run.allocation)
+    )

@@ -7,6 +7,8 @@ gathers a group into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -294,17 +296,19 @@ def lot_remaining_stock(stock: DataFrame, allocations: DataFrame) -> DataFrame:
     )
 
 
-def pool_shortage_summary(routed: DataFrame, allocations: DataFrame, lotless: DataFrame, shortages: DataFrame) -> DataFrame:
-    """Per (region, stock_sku) of routed positive demand: demands, units
-    demanded, allocated and short.  Unrouted demand never reaches allocation
+def pool_shortage_summary(
+    routed: DataFrame, allocations: DataFrame, lotless: DataFrame, shortages: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per (region, stock_sku) of routed positive demand, and value of its
+    ``by`` columns: demands, units demanded, allocated and short.  Unrouted demand never reaches allocation
     and is left out."""
     keys = ["order_id", "sku"]
-    dem = routed.where(F.col("region").isNotNull() & (F.col("qty") > 0)).select("region", "stock_sku", *keys, "qty")
+    dem = routed.where(F.col("region").isNotNull() & (F.col("qty") > 0)).select(*by, "region", "stock_sku", *keys, "qty")
     got = allocations.select(*keys, "alloc_qty").unionByName(lotless.select(*keys, "alloc_qty"))
     got = got.groupBy(*keys).agg(F.sum("alloc_qty").alias("_got"))
     short = shortages.select(*keys, (-F.col("alloc_qty")).alias("_short"))
     per_demand = dem.join(got, keys, "left").join(short, keys, "left")
-    return per_demand.groupBy("region", "stock_sku").agg(
+    return per_demand.groupBy(*by, "region", "stock_sku").agg(
         F.count(F.lit(1)).alias("demands"),
         F.sum("qty").cast("bigint").alias("demand_units"),
         F.coalesce(F.sum("_got"), F.lit(0)).cast("bigint").alias("allocated_units"),
