@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +47,36 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     Cheaper than a checkpoint for wide rows: columns are compressed, and later
     reads take only the columns they need.
     """
-    path = work_folder(df.sparkSession, purpose)
+    return _written_to(df, work_folder(df.sparkSession, purpose))
+
+
+def _written_to(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives :func:`written` for tables that are read inside the block only.
+
+    Their folders, new ones of this block, are deleted at its end.  Results
+    that are read later must be written by other means before that.
+    """
+    paths: list[str] = []
+
+    def write(df: DataFrame, purpose: str) -> DataFrame:
+        paths.append(work_folder(spark, purpose))
+        return _written_to(df, paths[-1])
+
+    try:
+        yield write
+    finally:
+        context = spark.sparkContext
+        for path in paths:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and cut its lineage.
 
