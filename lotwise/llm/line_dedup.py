@@ -13,11 +13,13 @@ vary never becomes all its pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.text import let
-from lotwise.session import written
+from lotwise.llm.text import let, likely_among
+from lotwise.session import temporary_tables, written
 
 # Shorter lines must be equal; at five words, one edit leaves four fifths of the line.
 MIN_WORDS_FOR_EDIT = 5
@@ -92,14 +94,18 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _near_lines(lines: DataFrame, distinct: DataFrame, halves: list[str]) -> DataFrame:
     """``first`` and ``earlier``: distinct lines and the earliest line one word edit before them."""
-    keys = distinct.select("first", F.explode(F.array_distinct(F.array(*halves))).alias("half")).where("half is not null")
-    shared = keys.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    related = keys.join(shared, "half").select("first").distinct()
-    texts = written(
-        lines.select(F.col("place").alias("first"), F.split("content", " ").alias("words")).join(related, "first").dropDuplicates(["first"]),
-        "related-lines",
-    )
-
+    with temporary_tables(lines.sparkSession) as temporary:
+        keys = distinct.select("first", F.explode(F.array_distinct(F.array(*halves))).alias("half")).where("half is not null")
+        shared = keys.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
+        related = temporary(keys.join(shared, "half").select("first").distinct(), "related")
+        # Few lines have a relative: the others stay out of the shuffle of texts.
+        texts = likely_among(lines.select(F.col("place").alias("first"), "content"), F.col("first"), related, "first")
+        texts = texts.join(related, "first").dropDuplicates(["first"]).select("first", F.split("content", " ").alias("words"))
+        return written(_one_edit_before(temporary(texts, "related-lines"), temporary), "near-lines")
+
+
+def _one_edit_before(texts: DataFrame, temporary: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Of lines ``first`` with their ``words``, those with an earlier line one word edit away, and that line."""
     hashed = texts.select("first", F.size("words").alias("size"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     replaced = hashed.select("first", F.explode(let(F.col("hashes"), _without_place)).alias("key"))
     earliest = replaced.groupBy("key").agg(F.min("first").alias("earlier"), F.count("*").alias("lines")).where("lines > 1")
@@ -107,7 +113,7 @@ def _near_lines(lines: DataFrame, distinct: DataFrame, halves: list[str]) -> Dat
 
     zero = F.array(F.lit(0).cast("long"))
     edged = F.concat(zero, F.col("hashes"), zero)
-    chained = written(hashed.select("first", "size", edged.alias("edged"), let(edged, _chain).alias("chain")), "chained")
+    chained = temporary(hashed.select("first", "size", edged.alias("edged"), let(edged, _chain).alias("chain")), "chained")
     without = F.transform(F.sequence(F.lit(1), F.col("size")), lambda i: F.xxhash64(
         F.col("chain").bitwiseXOR(_pair(F.col("edged"), i - 1, i)).bitwiseXOR(_pair(F.col("edged"), i, i + 1))
         .bitwiseXOR(_pair(F.col("edged"), i - 1, i + 1)), F.col("size") - 1
@@ -116,7 +122,7 @@ def _near_lines(lines: DataFrame, distinct: DataFrame, halves: list[str]) -> Dat
     shorter = chained.select(F.col("first").alias("short"), F.xxhash64("chain", "size").alias("key"))
     by_insertion = longer.join(shorter, "key").select(F.greatest("long", "short").alias("first"), F.least("long", "short").alias("earlier"))
 
-    found = written(by_replacement, "replaced").unionByName(written(by_insertion, "inserted")).distinct()
+    found = temporary(by_replacement, "replaced").unionByName(temporary(by_insertion, "inserted")).distinct()
     both = found.join(texts, "first").join(texts.select(F.col("first").alias("earlier"), F.col("words").alias("other")), "earlier")
     return both.where(_one_edit(F.col("words"), F.col("other"))).groupBy("first").agg(F.min("earlier").alias("earlier"))
 
