@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.text import text_slices
+from lotwise.llm.text import text_function
 
 # How text is cut into pieces; merges never cross a cut.  Unicode White_Space
 # is spelled out because Python's \s also holds four control characters.
@@ -177,10 +176,6 @@ class Encoder:
             known = self.pairs[a, b] = self.rule.stands(a, b)
         return known
 
-    def decode(self, packed: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
-
 
 class _Pieces(dict):
     """Packed ids by piece, bounded in entries."""
@@ -223,16 +218,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
     """
     shared, key = docs.sparkSession.sparkContext.broadcast(vocabulary), _key(vocabulary)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(key, shared)
-        for batch in batches:
-            for part in text_slices(batch, text):
-                packed = [encoder.encode(t) if t else b"" for t in part.column(text).to_pylist()]
-                yield _with_column(part, ids, pa.array(packed, pa.binary()))
+        return pa.array([encoder.encode(t) if t else b"" for t in texts.to_pylist()], pa.binary())
 
     kept = docs.drop(ids)
-    schema = kept.withColumn(ids, F.lit(b"")).schema
-    return kept.mapInArrow(encode, schema)
+    return kept.withColumn(ids, text_function(encode, "binary")(kept[text]))
 
 
 def decode_documents(
@@ -242,19 +233,11 @@ def decode_documents(
 
     NULL ids give an empty value.  A column already named ``decoded`` is replaced.
     """
-    shared, key = encoded.sparkSession.sparkContext.broadcast(vocabulary), _key(vocabulary)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(key, shared)
-        for batch in batches:
-            for part in text_slices(batch, ids):
-                texts = [encoder.decode(v) if v else b"" for v in part.column(ids).to_pylist()]
-                yield _with_column(part, decoded, pa.array(texts, pa.binary()))
+    def decode(packed: pa.Array) -> pa.Array:
+        token = shared.value.tokens.__getitem__
+        return pa.array([b"".join(map(token, np.frombuffer(v, "<u4").tolist())) if v else b"" for v in packed.to_pylist()], pa.binary())
 
     kept = encoded.drop(decoded)
-    schema = kept.withColumn(decoded, F.lit(b"")).schema
-    return kept.mapInArrow(decode, schema)
-
-
-def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, name])
+    return kept.withColumn(decoded, text_function(decode, "binary")(kept[ids]))

@@ -11,7 +11,6 @@ offending spans are runs of words that are more likely toxic than not.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.crf import BUCKETS, PREFIX, Tagger, Words, features, fit, tag, words_of
 from lotwise.llm.samples import labelled_sample
-from lotwise.llm.text import text_slices
+from lotwise.llm.text import text_function
 
 # Documents of each mark that the tagger is fitted on, about.
 SAMPLE_PER_MARK = 2000
@@ -31,7 +30,7 @@ TEXTS_PER_STEP = 250
 STEM_BYTES = 3
 # How strongly the score's weights are held to those of the most toxic word alone.
 RIDGE = 0.02
-RESULT = "toxicity double, toxic_spans array<struct<start:int,end:int,score:double>>"
+RESULT = "toxicity:double,toxic_spans:array<struct<start:int,end:int,score:double>>"
 
 
 @dataclass
@@ -124,26 +123,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     no spans.  Columns already named so are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    score = text_function(lambda texts: _scored(texts, shared.value), f"struct<{RESULT}>")
     kept = docs.drop("toxicity", "toxic_spans")
-    added = docs.sparkSession.createDataFrame([], RESULT).schema
+    scored = kept.select(F.struct(*[kept[f"`{c}`"] for c in kept.columns]).alias("row"), score(kept[text_column]).alias("found"))
+    return scored.select("row.*", "found.*")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, text_column):
-                yield _scored(part, text_column, shared.value)
 
-    return kept.mapInArrow(score, type(added)([*kept.schema.fields, *added.fields]))
-
-
-def _scored(part: pa.RecordBatch, text_column: str, model: ToxicityModel) -> pa.RecordBatch:
-    words = words_of(part.column(text_column))
+def _scored(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
+    words = words_of(texts)
     toxic = tag(words, model.tagger)[:, 1]
-    chance = 1 / (1 + np.exp(-np.clip(_findings(words, toxic, part.num_rows) @ model.weights, -30, 30)))
-    scores = np.where(np.bincount(words.text, minlength=part.num_rows) > 0, chance, 0)
-    spans: list[list[dict]] = [[] for _ in range(part.num_rows)]
+    chance = 1 / (1 + np.exp(-np.clip(_findings(words, toxic, len(texts)) @ model.weights, -30, 30)))
+    scores = np.where(np.bincount(words.text, minlength=len(texts)) > 0, chance, 0)
+    spans: list[list[dict]] = [[] for _ in range(len(texts))]
     hits = np.flatnonzero(toxic >= 0.5)
     for text in np.unique(words.text[hits]).tolist():
-        places = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", part.column(text_column)[text].as_py())]
+        places = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", texts[text].as_py())]
         previous = None
         for hit in hits[words.text[hits] == text].tolist():
             at, p = int(words.at[hit]), float(toxic[hit])
@@ -153,9 +147,7 @@ def _scored(part: pa.RecordBatch, text_column: str, model: ToxicityModel) -> pa.
                 spans[text].append({"start": places[at][0], "end": places[at][1], "score": p})
             previous = at
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
-    return pa.RecordBatch.from_arrays(
-        [*part.columns, pa.array(scores), pa.array(spans, kind)], names=[*part.schema.names, "toxicity", "toxic_spans"]
-    )
+    return pa.StructArray.from_arrays([pa.array(scores), pa.array(spans, kind)], names=["toxicity", "toxic_spans"])
 
 
 def drop_toxic(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
