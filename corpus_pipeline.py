@@ -1,8 +1,7 @@
 """Prepares a document corpus for training, stage by stage.
 
 Each stage takes what the stage before it kept, works on all of it and writes
-its result, so a stopped run loses one stage at most.  Documents need an id to
-be told apart: where a stage names documents by id, rows without one stay.
+its result, so a stopped run loses one stage at most.
 """
 
 from __future__ import annotations
@@ -28,8 +27,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of linked fingerprints: that with the smallest id."""
-    copies = simhash.near_duplicates(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti")
+    # Rows are told apart by id and text: no two are equal in both once exact copies are gone.
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    copies = simhash.near_duplicates(keyed, "row_key").where("id <> component_id").select(F.col("id").alias("row_key"))
+    return keyed.join(copies, "row_key", "left_anti").drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
