@@ -412,6 +412,12 @@ def reconcile_tax_invoices(spark: SparkSession, root: str) -> DataFrame:
     return taxes.reconcile_tax_invoices(t["order_lines"], t["b2c"], t["b2b"])
 
 
+def tax_return(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales tax figures per state and rate, refunds apart."""
+    t = _inputs(spark, root)
+    return taxes.tax_return(t["b2c"], t["b2b"], t["products"])
+
+
 def daily_stock_replay(spark: SparkSession, root: str) -> DataFrame:
     """Demand, allocated and short units per day and stock pool, stock running on from day to day."""
     return stock_planning.daily_stock_replay(_inputs(spark, root))

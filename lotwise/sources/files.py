@@ -9,6 +9,7 @@ no single task numbers the whole report.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -56,7 +57,7 @@ def _delimited(
     )
     listed = spark.read.format("text").load(paths if isinstance(paths, str) else list(paths)).inputFiles()
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in map(unquote, listed):
+    for path in map(_literal, map(unquote, listed)):
         by_header.setdefault(tuple(reader.csv(path).columns), []).append(path)
     parts = []
     for files in by_header.values():
@@ -73,6 +74,11 @@ def _delimited(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def _literal(path: str) -> str:
+    """``path`` with characters escaped that Spark would take for a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def check_header(df: DataFrame, required: Sequence[str], what: str) -> None:
     """Fail when the header lacks any required column (exact names)."""
     missing = [c for c in required if c not in df.columns]

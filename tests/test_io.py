@@ -47,6 +47,14 @@ def test_tsv_keeps_amount_text(spark, root, scratch):
     assert got == exp
 
 
+def test_file_names_may_hold_pattern_characters(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for name in ("report [1].csv", "report {a,b}*.csv"):
+        with open(f"{scratch}/in/{name}", "w") as out:
+            out.write("order_id,sku,qty,fc\no1,k,2,BOM1\n")
+    assert [r["qty"] for r in files.read_shipments_csv(spark, f"{scratch}/in").collect()] == [2, 2]
+
+
 def test_missing_header_column_fails(spark, scratch):
     spark.createDataFrame([("a", "b")], "order_id string, sku string").coalesce(1).write.option("header", True).csv(scratch + "/x")
     with pytest.raises(files.MissingColumnsError):
@@ -75,6 +83,7 @@ def test_jdbc_replace_and_read_regions(spark, root):
         jdbc.replace_jdbc_table(stock.limit(3).select(*jdbc.STOCK_TABLE_COLUMNS), url, jdbc.region_table(region), DERBY)
         jdbc.replace_jdbc_table(rows, url, jdbc.region_table(region), DERBY)
     back = jdbc.read_regional_stock(spark, url, properties=DERBY)
+    assert back.rdd.getNumPartitions() == 4 * jdbc.READ_PARTITIONS
     cols = ["seq", "region", "stock_sku", "scancode", "mrp", "stock"]
     assert _rows(back, cols) == _rows(stock, cols)
     with pytest.raises(jdbc.MissingTableError):
