@@ -37,7 +37,8 @@ def write_shards(
     as a struct) and ``slot``, its place in the shard, from 0 without gaps.
     Returns the written table.  Rows whose id is NULL are placed by their
     text; a NULL text has no bytes.  The same rows, seed and number of shards
-    give the same shards on every run.
+    put the same rows in each shard on every run; their slots also depend on
+    how many partitions Spark deals the buckets to.
     """
     text, key = F.col(text_column), F.coalesce(F.col(id_column).cast("string"), F.col(text_column))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
