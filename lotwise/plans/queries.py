@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotwise.config import AMOUNT_COLUMNS, CANDIDATE_COLUMNS, REGION_ORDER
 from lotwise.operators import allocation as alloc_ops
 from lotwise.operators import demand as dem_ops
-from lotwise.plans import ledger, reports, stock_planning, taxes
+from lotwise.plans import audits, ledger, reports, stock_planning, taxes
 from lotwise.plans.billing import BillingRun
 from lotwise.session import materialize, work_folder
 from lotwise.sources.tables import read_inputs, read_table
@@ -429,3 +429,27 @@ def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
     return stock_planning.plan_transfers(
         stock_planning.transfer_needs(run.allocation), stock_planning.transfer_surplus(run.inputs["stock"], run.allocation)
     )
+
+
+def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Units to buy per region and warehouse SKU for what is unfilled and four more weeks."""
+    return stock_planning.reorder_plan(_run(spark, root))
+
+
+def allocate_by_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Allocation in which lots that expire first go out first, and only while they are usable."""
+    return stock_planning.expiry_allocation(_run(spark, root), read_table(spark, root, "lot_receipts"))
+
+
+# ---------------------------------------------------------------------------
+# Audits of a run
+
+
+def trace_order_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Where the money of every shipped order item ends."""
+    return audits.trace_order_revenue(_run(spark, root))
+
+
+def audit_billed_units(spark: SparkSession, root: str) -> DataFrame:
+    """Items billed twice, too high or never."""
+    return audits.audit_billed_units(_inputs(spark, root), billing_demand(spark, root))

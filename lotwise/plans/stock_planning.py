@@ -1,13 +1,19 @@
-"""What stock does over time and across regions: daily replay and transfers."""
+"""What stock does over time and across regions: daily replay, transfers, expiry and reorders."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.config import REGION_ORDER
+from lotwise.functions import route_region
 from lotwise.operators.allocation import Allocation
-from lotwise.operators.demand import enriched_demand, route, unbilled_shipments
+from lotwise.operators.demand import enriched_demand, exclude_centre, listing_units, route, unbilled_shipments
+from lotwise.operators.expiry import allocate_by_expiry
+from lotwise.operators.joins import join_dimension
+from lotwise.plans.billing import BillingRun
 from lotwise.plans.reports import lot_remaining_stock, pool_shortage_summary
 from lotwise.session import materialize
 
@@ -81,3 +87,44 @@ def plan_transfers(needs: DataFrame, surplus: DataFrame, regions: tuple[str, ...
             moved = F.least(have_end, need_end) - F.greatest(have, need)
             moves.append(F.struct(F.lit(giver).alias("from_region"), F.lit(taker).alias("to_region"), moved.cast("long").alias("units")))
     return per_sku.select("stock_sku", F.explode(F.array(*moves)).alias("move")).select("stock_sku", "move.*").where("units > 0")
+
+
+def expiry_allocation(run: BillingRun, receipts: DataFrame) -> DataFrame:
+    """Allocation of a run's demand by expiry; a demand ships when its first unbilled shipment did."""
+    unbilled = unbilled_shipments(run.inputs["shipments"], run.inputs["billed"])
+    shipped = unbilled.groupBy("order_id", "sku").agg(F.min(F.struct("seq", "shipment_date")).getField("shipment_date").alias("shipped_at"))
+    return allocate_by_expiry(run.routed.join(shipped, ["order_id", "sku"]), run.inputs["stock"], receipts)
+
+
+def recent_sales(shipments: DataFrame, products: DataFrame, days: int) -> DataFrame:
+    """Stock units sold per region and warehouse SKU in the last ``days`` days of the report, billed or not."""
+    kept = exclude_centre(shipments).withColumn("day", utc_date(F.col("shipment_date")))
+    latest = kept.agg(F.max("day")).first()[0]
+    first = kept.groupBy("shipment_item_id").agg(F.min(F.struct("seq", "sku", "qty", "fc", "day")).alias("sale")).select("sale.*")
+    recent = first.where(F.col("day") > F.date_sub(F.lit(latest).cast("date"), days))
+    # Summed per listing first, so that a best-selling one is a few rows where its pack size is attached.
+    sold = recent.groupBy(route_region("fc").alias("region"), "sku").agg(F.sum("qty").alias("sold"))
+    packs = listing_units(products).select("sku", "moq", "stock_sku")
+    return join_dimension(sold, packs, ["sku"]).select("region", "stock_sku", (F.col("sold") * F.col("moq")).alias("units"))
+
+
+def reorder_plan(run: BillingRun, days: int = 28) -> DataFrame:
+    """Units to buy per region and warehouse SKU: unfilled now, and ``days`` more days at the recent rate.
+
+    What the run leaves in stock is taken off.  Pools with a lot of unknown
+    stock are left out, as are those that need nothing.
+    """
+    stock = run.inputs["stock"]
+    left = lot_remaining_stock(stock, run.allocation.allocations).where("remaining > 0")
+    sides = {
+        "sold_units": recent_sales(run.inputs["shipments"], run.inputs["products"], days),
+        "unfilled_units": transfer_needs(run.allocation),
+        "left_units": left.select("region", "stock_sku", F.col("remaining").alias("units")),
+        "unknown": stock.where("stock is null").select("region", "stock_sku", F.lit(1).cast("long").alias("units")),
+    }
+    parts = [rows.select("region", "stock_sku", F.lit(side).alias("side"), "units") for side, rows in sides.items()]
+    rows = reduce(DataFrame.unionByName, parts).where("region is not null and stock_sku is not null")
+    total = lambda side: F.coalesce(F.sum(F.when(F.col("side") == side, F.col("units"))), F.lit(0)).cast("long").alias(side)
+    pools = rows.groupBy("region", "stock_sku").agg(*[total(side) for side in sides])
+    order = F.col("sold_units") + F.col("unfilled_units") - F.col("left_units")
+    return pools.where("unknown = 0").withColumn("order_units", order).drop("unknown").where("order_units > 0")

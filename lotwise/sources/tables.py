@@ -2,7 +2,7 @@
 
 A collection root holds one dataset per input (``shipments``, ``billed``,
 ``products``, ``order_lines``, ``b2c``, ``b2b``, ``stock``), as Parquet by
-default.  Readers select columns by name, so extra source columns are
+default, and optionally ``lot_receipts``, which dates the stock's lots.  Readers select columns by name, so extra source columns are
 ignored and Parquet pushes down projections and filters.
 """
 
@@ -59,6 +59,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", L), ("region", S), ("stock_sku", S), ("scancode", S), ("mrp", D),
         ("stock", L), ("last_counted", TS),
     ),
+    "lot_receipts": _schema(
+        ("seq", L), ("region", S), ("scancode", S), ("received_at", TS), ("expires_at", TS), ("units", L),
+    ),
 }
 
 KNOWN_TABLES = tuple(SCHEMAS)
