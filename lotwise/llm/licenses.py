@@ -1,15 +1,21 @@
 """License notices inside documents, with column functions only.
 
-Texts become five-word shingles, hashed.  A document holds a notice if it
-holds most of the notice's own shingles in one place, wherever that is and
-whatever surrounds it; every shingle of every document is looked up.  Licenses of one
-family share most of their wording, so a notice whose shingles all belong to
-another license's notice that the document holds more of doesn't count.
+Texts become five-word shingles, hashed, and shingles overlapping windows.  A
+window's smallest shingle under each of many independent hash orders makes its
+bands; a notice is retrieved wherever one of its own windows has an equal band.
+A window inside a notice always has.  A notice of a single shingle, the hardest
+case, lies in two windows and is the smallest of one of them in a third of all
+orders, so it is missed with probability (2/3) ** BANDS, about two in a million.
+
+What was retrieved is then checked exactly: a document holds a notice if it
+holds most of the notice's own shingles in one place.  Licenses of one family
+share most of their wording, so a notice whose shingles all belong to another
+license's notice that the document holds more of doesn't count.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +27,12 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # Words that a document may add to a notice or leave out in one go.
 MAX_SHIFT = 16
-# Shingles of all notices together that may be sent to every executor.
-MAX_NOTICE_SHINGLES = 20_000
+# Shingles in a window, and from one window's start to the next.
+WINDOW, STEP = 4, 2
+# Hash orders, one for each band.
+BANDS = 32
+# Shingles of notices that are searched for at once; longer lists take several passes over the documents.
+PASS_SHINGLES = 5_000
 
 
 def _words(text: Column) -> Column:
@@ -30,19 +40,64 @@ def _words(text: Column) -> Column:
     return F.split(plain, " ")
 
 
-def _shingles(text: Column, known: list[int] | None = None) -> Column:
-    """Place and hash of every shingle of a text, or of those whose hash is ``known``."""
+def _shingles(text: Column) -> Column:
+    """Hashes of a text's shingles in their order, none for texts of fewer words."""
 
     def cut(words: Column) -> Column:
-        starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS))
-        key = lambda at: F.xxhash64(F.slice(words, at + 1, SHINGLE_WORDS))
-        if known is not None:
-            starts = F.filter(starts, lambda at: key(at).isin(known))
-        return F.transform(starts, lambda at: F.struct(at.alias("at"), key(at).alias("key")))
+        starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, SHINGLE_WORDS)))
 
     return let(_words(text), cut)
 
 
+def _windows(rows: DataFrame, step: int) -> DataFrame:
+    """One row for each window of ``shingles``: ``at``, its first shingle's place, and its shingles as ``keys``.
+
+    Windows reach over both ends of a text, where they hold fewer shingles.
+    """
+
+    def cut(keys: Column) -> Column:
+        starts = F.when(F.size(keys) > 0, F.sequence(F.lit(step - WINDOW), F.size(keys) - 1, F.lit(step)))
+        first = lambda start: F.greatest(start, F.lit(0))
+        return F.transform(starts, lambda start: F.struct(first(start).alias("at"), F.slice(keys, first(start) + 1, start + WINDOW - first(start)).alias("keys")))
+
+    return rows.select("id", F.explode(let(F.col("shingles"), cut)).alias("window")).select("id", "window.*")
+
+
+def _band(nr: int) -> Column:
+    """The smallest shingle of a window under hash order ``nr``."""
+    key = lambda i: F.coalesce(F.get("keys", F.lit(i)), F.get("keys", F.lit(0)))
+    return F.least(*[F.xxhash64(key(i), F.lit(nr)) for i in range(WINDOW)])
+
+
+def _retrieved(windows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Windows of documents with each notice that one of their bands retrieves."""
+    bands = F.array(*[_band(nr) for nr in range(BANDS)])
+    # Bounded by the notices, not by the documents.
+    index = _windows(templates, 1).select(F.col("id").alias("notice"), F.posexplode(bands).alias("band", "smallest")).distinct().collect()
+    known: dict[int, set[int]] = {nr: set() for nr in range(BANDS)}
+    for row in index:
+        known[row["band"]].add(row["smallest"])
+    # Nearly all windows end here, inside generated code.
+    near = windows.where(reduce(Column.__or__, [_band(nr).isin(sorted(smallest)) for nr, smallest in known.items()]))
+    lookup = windows.sparkSession.createDataFrame(index, "notice int, band int, smallest long")
+    matched = near.select("*", F.posexplode(bands).alias("band", "smallest")).join(F.broadcast(lookup), ["band", "smallest"])
+    return matched.select("id", "at", "keys", "notice").distinct()
+
+
+def _passes(templates: DataFrame) -> list[list[int]]:
+    """Notices in groups of about ``PASS_SHINGLES`` shingles."""
+    groups: list[list[int]] = []
+    held = PASS_SHINGLES
+    for row in templates.where(F.size("shingles") > 0).select("id", F.size("shingles").alias("size")).orderBy("id").collect():
+        if held + row["size"] > PASS_SHINGLES:
+            groups.append([])
+            held = 0
+        groups[-1].append(row["id"])
+        held += row["size"]
+    return groups
+
+
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents and the licenses whose notices they hold.
 
@@ -54,30 +109,29 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     id count as one document.
     """
     spark = docs.sparkSession
-    named = dict(enumerate(NOTICES if notices is None else notices))
-    templates = spark.createDataFrame([(i, text) for i, (_, text) in named.items()], "id int, text string")
-    # Bounded by the notices, not by the documents.
-    rows = templates.select("id", F.explode(_shingles(F.col("text"))).alias("part")).select("id", "part.*").collect()
-    shingles = {(row["key"], row["id"]) for row in rows}
-    if len(shingles) > MAX_NOTICE_SHINGLES:
-        raise ValueError(f"{len(shingles)} shingles of notices; at most {MAX_NOTICE_SHINGLES} may be searched for at once")
-    sizes = Counter(notice for _, notice in shingles)
-
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    lookup = spark.createDataFrame([(r["key"], r["id"], r["at"]) for r in rows], "key bigint, notice int, place int")
+    named = list(NOTICES if notices is None else notices)
+    wordings = spark.createDataFrame([(i, *notice) for i, notice in enumerate(named)], "id int, license string, text string")
+    templates = wordings.select("id", "license", _shingles(F.col("text")).alias("shingles"))
+    lookup = templates.select(F.col("id").alias("notice"), F.posexplode("shingles").alias("place", "key"))
+    windows = _windows(docs.select(F.col(id_column).alias("id"), _shingles(F.col(text_column)).alias("shingles")), STEP)
+    found = [_retrieved(windows, templates.where(F.col("id").isin(group))) for group in _passes(templates)]
+    if not found:
+        raise ValueError(f"no notice has {SHINGLE_WORDS} words")
+
     # Shingles of one notice lie as far apart as in its wording, give or take a shift.  Stretches overlap by half,
     # so one of them holds all that belongs together.
     begin = F.col("at") - F.col("place")
     stretches = F.array(*[F.floor((begin + half) / (2 * MAX_SHIFT)) * 2 + F.lit(half // MAX_SHIFT) for half in (0, MAX_SHIFT)])
     counted = (
-        source.select("id", F.explode(_shingles(F.col("text"), sorted({s for s, _ in shingles}))).alias("part"))
-        .select("id", "part.*")
-        .join(F.broadcast(lookup), "key")
+        reduce(DataFrame.unionByName, found)
+        .select("id", "notice", "at", F.posexplode("keys").alias("ahead", "key"))
+        .withColumn("at", F.col("at") + F.col("ahead"))
+        .join(F.broadcast(lookup), ["notice", "key"])
         .select("id", "notice", "key", "at", F.explode(stretches).alias("stretch"))
         .groupBy("id", "notice", "stretch")
         .agg(F.collect_set("key").alias("found"), F.min("at").alias("first_word"))
     )
-    held = spark.createDataFrame([(i, n, named[i][0]) for i, n in sizes.items()], "notice int, shingles int, license string")
+    held = templates.select(F.col("id").alias("notice"), "license", F.size(F.array_distinct("shingles")).alias("shingles"))
     verified = counted.join(F.broadcast(held), "notice").withColumn("containment", F.size("found") / F.col("shingles"))
 
     def variant(one: Column, other: Column) -> Column:

@@ -166,6 +166,31 @@ def test_short_license_notices_are_found_in_any_surroundings(spark):
     assert {tuple(r) for r in found} == {(i, "MIT", 1.0, 4 + i % 7) for i in range(3000)}
 
 
+def test_long_lists_of_notices_take_several_passes(spark, monkeypatch):
+    texts = [f"{made_up(i, 9)} x {text} y" for i, (_, text) in enumerate(licenses.NOTICES[:60])]
+    whole = licenses.find_licenses(table(spark, texts), licenses.NOTICES[:60]).collect()
+    monkeypatch.setattr(licenses, "PASS_SHINGLES", 300)
+    assert sorted(licenses.find_licenses(table(spark, texts), licenses.NOTICES[:60]).collect()) == sorted(whole)
+
+
+def test_licenses_equal_a_search_of_every_shingle(spark):
+    draw = random.Random(3)
+    notices = [(f"own-{i}", made_up(500 + i, 5 + 9 * i)) for i in range(12)]
+    texts = []
+    for i in range(400):
+        words = notices[i % 12][1].split()
+        # A reworded notice: some of its words are replaced.
+        for _ in range(draw.randint(0, 2)):
+            words[draw.randrange(len(words))] = "reworded"
+        texts.append(f"{made_up(-i, draw.randint(0, 30))} {' '.join(words)} {made_up(i, draw.randint(0, 30))}")
+    cut = lambda text: {tuple(words[i : i + 5]) for words in [text.split()] for i in range(len(words) - 4)}
+    expected = {
+        (i, name) for i, text in enumerate(texts) for name, notice in notices if len(cut(notice) & cut(text)) >= 0.8 * len(cut(notice))
+    }
+    found = licenses.find_licenses(table(spark, texts), notices).collect()
+    assert {(r["id"], r["license"]) for r in found} == expected and len(expected) > 150
+
+
 def test_every_notice_tells_its_own_license_only(spark):
     found = licenses.find_licenses(table(spark, [f"{made_up(i, 9)} x {text} y" for i, (_, text) in enumerate(licenses.NOTICES)]))
     assert {(r["id"], r["license"]) for r in found.collect()} == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)}
