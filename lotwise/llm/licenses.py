@@ -1,11 +1,12 @@
 """License notices inside documents, with column functions only.
 
-Texts become five-word shingles, hashed, and shingles overlapping windows.  A
-window's smallest shingle under each of many independent hash orders makes its
-bands; a notice is retrieved wherever one of its own windows has an equal band.
-A window inside a notice always has.  A notice of a single shingle, the hardest
-case, lies in two windows and is the smallest of one of them in a third of all
-orders, so it is missed with probability (2/3) ** BANDS, about two in a million.
+Texts become five-word shingles, hashed, and every two neighbours a window of
+six words.  A window's smaller shingle under each of several independent hash
+orders makes its bands; a notice is retrieved wherever one of its own windows
+has an equal band.  A window inside a notice always has.  A notice of a single
+shingle, the hardest case, lies in two windows and is the smaller one of neither
+in a third of all orders, so it is missed with probability (1/3) ** BANDS, about
+two in a million.
 
 What was retrieved is then checked exactly: a document holds a notice if it
 holds most of the notice's own shingles in one place.  Licenses of one family
@@ -27,10 +28,8 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # Words that a document may add to a notice or leave out in one go.
 MAX_SHIFT = 16
-# Shingles in a window, and from one window's start to the next.
-WINDOW, STEP = 4, 2
 # Hash orders, one for each band.
-BANDS = 32
+BANDS = 12
 # Shingles of notices that are searched for at once; longer lists take several passes over the documents.
 PASS_SHINGLES = 5_000
 
@@ -50,31 +49,25 @@ def _shingles(text: Column) -> Column:
     return let(_words(text), cut)
 
 
-def _windows(rows: DataFrame, step: int) -> DataFrame:
-    """One row for each window of ``shingles``: ``at``, its first shingle's place, and its shingles as ``keys``.
+def _windows(rows: DataFrame) -> DataFrame:
+    """One row for each window of ``shingles``: both shingles, and the place of the ``right`` one, ``at``.
 
-    Windows reach over both ends of a text, where they hold fewer shingles.
+    The first window of a text has no left shingle, the last one no right.
     """
-
-    def cut(keys: Column) -> Column:
-        starts = F.when(F.size(keys) > 0, F.sequence(F.lit(step - WINDOW), F.size(keys) - 1, F.lit(step)))
-        first = lambda start: F.greatest(start, F.lit(0))
-        return F.transform(starts, lambda start: F.struct(first(start).alias("at"), F.slice(keys, first(start) + 1, start + WINDOW - first(start)).alias("keys")))
-
-    return rows.select("id", F.explode(let(F.col("shingles"), cut)).alias("window")).select("id", "window.*")
+    pairs = let(F.col("shingles"), lambda keys: F.arrays_zip(F.concat(F.array(F.lit(None).cast("long")), keys).alias("left"), keys.alias("right")))
+    return rows.select("id", F.posexplode(pairs).alias("at", "pair")).select("id", "at", "pair.left", "pair.right")
 
 
 def _band(nr: int) -> Column:
-    """The smallest shingle of a window under hash order ``nr``."""
-    key = lambda i: F.coalesce(F.get("keys", F.lit(i)), F.get("keys", F.lit(0)))
-    return F.least(*[F.xxhash64(key(i), F.lit(nr)) for i in range(WINDOW)])
+    """The smaller shingle of a window under hash order ``nr``."""
+    return F.least(F.xxhash64(F.coalesce("left", "right"), F.lit(nr)), F.xxhash64(F.coalesce("right", "left"), F.lit(nr)))
 
 
 def _retrieved(windows: DataFrame, templates: DataFrame) -> DataFrame:
     """Windows of documents with each notice that one of their bands retrieves."""
     bands = F.array(*[_band(nr) for nr in range(BANDS)])
     # Bounded by the notices, not by the documents.
-    index = _windows(templates, 1).select(F.col("id").alias("notice"), F.posexplode(bands).alias("band", "smallest")).distinct().collect()
+    index = _windows(templates).select(F.col("id").alias("notice"), F.posexplode(bands).alias("band", "smallest")).distinct().collect()
     known: dict[int, set[int]] = {nr: set() for nr in range(BANDS)}
     for row in index:
         known[row["band"]].add(row["smallest"])
@@ -82,7 +75,7 @@ def _retrieved(windows: DataFrame, templates: DataFrame) -> DataFrame:
     near = windows.where(reduce(Column.__or__, [_band(nr).isin(sorted(smallest)) for nr, smallest in known.items()]))
     lookup = windows.sparkSession.createDataFrame(index, "notice int, band int, smallest long")
     matched = near.select("*", F.posexplode(bands).alias("band", "smallest")).join(F.broadcast(lookup), ["band", "smallest"])
-    return matched.select("id", "at", "keys", "notice").distinct()
+    return matched.select("id", "at", "left", "right", "notice").distinct()
 
 
 def _passes(templates: DataFrame) -> list[list[int]]:
@@ -113,7 +106,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     wordings = spark.createDataFrame([(i, *notice) for i, notice in enumerate(named)], "id int, license string, text string")
     templates = wordings.select("id", "license", _shingles(F.col("text")).alias("shingles"))
     lookup = templates.select(F.col("id").alias("notice"), F.posexplode("shingles").alias("place", "key"))
-    windows = _windows(docs.select(F.col(id_column).alias("id"), _shingles(F.col(text_column)).alias("shingles")), STEP)
+    windows = _windows(docs.select(F.col(id_column).alias("id"), _shingles(F.col(text_column)).alias("shingles")))
     found = [_retrieved(windows, templates.where(F.col("id").isin(group))) for group in _passes(templates)]
     if not found:
         raise ValueError(f"no notice has {SHINGLE_WORDS} words")
@@ -122,10 +115,11 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     # so one of them holds all that belongs together.
     begin = F.col("at") - F.col("place")
     stretches = F.array(*[F.floor((begin + half) / (2 * MAX_SHIFT)) * 2 + F.lit(half // MAX_SHIFT) for half in (0, MAX_SHIFT)])
+    sides = ((1, "left"), (0, "right"))
     counted = (
         reduce(DataFrame.unionByName, found)
-        .select("id", "notice", "at", F.posexplode("keys").alias("ahead", "key"))
-        .withColumn("at", F.col("at") + F.col("ahead"))
+        .select("id", "notice", F.explode(F.array(*[F.struct((F.col("at") - back).alias("at"), F.col(key).alias("key")) for back, key in sides])).alias("part"))
+        .select("id", "notice", "part.*")
         .join(F.broadcast(lookup), ["notice", "key"])
         .select("id", "notice", "key", "at", F.explode(stretches).alias("stretch"))
         .groupBy("id", "notice", "stretch")
