@@ -3,8 +3,9 @@
 Files are read as text columns selected by header name, so column order and
 extra columns do not matter, then cast to the report's types.  File order
 becomes an explicit ``seq``: rows are ordered by (file path, split start,
-position within the split) and numbered with a two-level running count, so
-no single task numbers the whole report.
+position within the split).  Each split's lines are counted, and a line's
+number is its place in the split plus the lines of all earlier splits, so
+rows are neither sorted nor moved between tasks.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from lotwise.operators.running import running_aggregate
+from lotwise.session import written
 from lotwise.sources.tables import SCHEMAS
 
 # Header columns a report file must have before the job reads it.
@@ -88,13 +89,15 @@ def check_header(df: DataFrame, required: Sequence[str], what: str) -> None:
 
 def _with_file_order(df: DataFrame) -> DataFrame:
     """Add ``seq``: 1, 2, ... in file order (path, split start, line)."""
-    keyed = df.select(
-        "*",
-        F.lit(0).alias("_all"),
-        F.lit(1).alias("_one"),
-    )
-    numbered = running_aggregate(keyed, ["_all"], ["_file", "_start", "_line"], {"seq": ("sum", "_one")})
-    return numbered.drop("_file", "_start", "_line", "_all", "_one")
+    # Written once, as another read might split the files elsewhere.
+    rows = written(df, "report-rows")
+    splits = rows.groupBy("_file", "_start").agg(F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    # A split's lines have consecutive numbers.
+    offsets = splits.select("_file", "_start", (before + 1 - F.col("_first")).alias("_offset"))
+    numbered = rows.join(F.broadcast(offsets), ["_file", "_start"]).withColumn("seq", F.col("_line") + F.col("_offset"))
+    return numbered.drop("_file", "_start", "_line", "_offset")
 
 
 def _parsed(text: F.Column, kind: T.DataType) -> F.Column:
