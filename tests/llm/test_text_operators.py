@@ -5,12 +5,14 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lotwise.llm import byte_bpe, decontamination, exact_dedup, jobs, language, licenses, line_dedup, sharding, simhash, toxicity, warc
+from lotwise.llm import byte_bpe, crf, decontamination, exact_dedup, jobs, language, licenses, line_dedup, sharding, simhash, toxicity, warc
 from lotwise.session import work_folder
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -299,3 +301,14 @@ def test_empty_tables(spark):
     unlabelled = spark.createDataFrame([], "id long, text string, label int")
     assert toxicity.score_toxicity(none, toxicity.fit_toxicity(unlabelled)).count() == 0
     assert language.identify_language(table(spark, ["a"]), language.fit_language(unlabelled)).first()["language"] == "und"
+
+
+def test_word_features_take_little_memory():
+    words = pa.array([f"word{i}" for i in range(50_000)])
+    tracemalloc.start()
+    rows = crf.features(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows.shape == (50_000, crf.PREFIX + 1 + crf.SUFFIX + crf.TRIGRAMS)
+    assert (rows[:, :5] > 0).all() and rows.max() < crf.BUCKETS
+    assert peak < 250 * len(words)
