@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotwise.config import DEMAND_COLUMNS, LINE_COLUMNS
+from lotwise.plans.billing import BillingRun
 from lotwise.plans.outputs import report_lines, run_billing
 from lotwise.sources import files, jdbc, sinks
-from lotwise.sources.tables import read_table
+from lotwise.sources.tables import read_inputs, read_table
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -155,6 +156,10 @@ def test_billing_run_reads_back(spark, root, scratch):
     assert _rows(report_lines(spark, scratch), cols) == _rows(lines, cols)
 
 
+def test_billing_run_keeps_its_demand_by_column(spark, root):
+    assert all(path.endswith(".parquet") for path in BillingRun(read_inputs(spark, root)).demand.inputFiles() or [""])
+
+
 def test_stock_snapshot_replaces_whole_table(spark, root, scratch):
     stock = read_table(spark, root, "stock")
     ns = f"ns_{uuid.uuid4().hex[:8]}"
