@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.allocation import POOL, Allocation, lots_of, routed_demand
 from lotwise.operators.joins import join_dimension
-from lotwise.session import materialize
+from lotwise.session import written
 
 
 def dated_lots(stock: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -41,14 +41,15 @@ def allocate_by_expiry(demand: DataFrame, stock: DataFrame, receipts: DataFrame)
     date or receipt rules no lot out.  Demands of pools without any lot give
     no row.  ``alloc_qty`` of a short demand is minus its unfilled units.
     """
-    lots = materialize(dated_lots(stock, receipts))
+    lots = written(dated_lots(stock, receipts), "dated-lots")
     moments = F.array_union(F.collect_set("received_at"), F.collect_set("expires_at"))
     pools = lots.groupBy(*POOL).agg(moments.alias("moments"))
     positive = routed_demand(demand).where("qty > 0").select(*POOL, "order_id", "sku", "qty", "shipped_at")
     # A period is named by the moment it begins; the first one has none.
     begun = F.array_max(F.filter("moments", lambda moment: moment <= F.col("shipped_at")))
-    placed = materialize(
-        join_dimension(positive, pools, POOL, "inner", salt_by=["order_id", "sku"]).withColumn("period", begun).drop("moments", "shipped_at")
+    placed = written(
+        join_dimension(positive, pools, POOL, "inner", salt_by=["order_id", "sku"]).withColumn("period", begun).drop("moments", "shipped_at"),
+        "placed-demand",
     )
 
     # JSON keeps pool names apart whatever characters a SKU has.
@@ -61,7 +62,7 @@ def allocate_by_expiry(demand: DataFrame, stock: DataFrame, receipts: DataFrame)
     usable = lots.join(periods, list(POOL)).where(arrived & ~expired)
     run = Allocation(
         placed.select("region", name.alias("stock_sku"), "order_id", "sku", "qty"),
-        materialize(usable.select("region", name.alias("stock_sku"), F.col("turn").alias("seq"), code.alias("scancode"), "mrp", "stock")),
+        written(usable.select("region", name.alias("stock_sku"), F.col("turn").alias("seq"), code.alias("scancode"), "mrp", "stock"), "usable-lots"),
     )
 
     keys = ["order_id", "sku"]
