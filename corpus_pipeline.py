@@ -46,7 +46,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their packed token ids; ``text`` is what the ids decode to."""
     vocabulary = byte_bpe.read_vocabulary(jobs.vocabulary_path())
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, vocabulary).drop("text"), vocabulary, decoded="text")
+    # Written in between, so that the Python workers of both steps aren't in memory together.
+    encoded = written(byte_bpe.encode_documents(docs, vocabulary).drop("text"), "token-ids")
+    decoded = byte_bpe.decode_documents(encoded, vocabulary, decoded="text")
     return decoded.withColumn("text", F.col("text").cast("string"))
 
 

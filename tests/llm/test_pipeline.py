@@ -61,3 +61,12 @@ def test_every_stage_keeps_what_it_should(spark, corpus):
 def test_exact_copies_keep_columns_with_clashing_names(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (2, "a", "y")], "doc_id long, text string, keep_id string")
     assert [tuple(r) for r in exact_dedup.label_copies(docs).where("kept").select("row.*").collect()] == [(1, "a", "x")]
+
+
+def test_tokens_are_encoded_and_decoded_one_after_the_other(spark, corpus):
+    tokens = corpus_pipeline.tokenise(spark, corpus_pipeline.table(spark, corpus, "documents"), corpus)
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    # Each Python step in one plan has workers of its own in memory.
+    assert plan.count("MapInArrow") == 1
+    texts = {r["doc_id"]: r["text"] for r in tokens.where("doc_id in (610, 613, 614)").collect()}
+    assert len(texts[610].split()) == 900 and texts[613] == texts[614] == ""
